@@ -1,0 +1,56 @@
+"""Versioned snapshot tables.
+
+A curated table is a folder holding numbered snapshot folders. A write always goes to
+a new, higher-numbered snapshot; Spark's job commit marks it complete with a
+``_SUCCESS`` file. Readers take the newest complete snapshot, so a rerun after a stop
+replaces the table's content without ever exposing two copies or a partial one, and
+no earlier file is deleted.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+PREFIX = "snapshot-"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
+
+
+def _versions(spark: SparkSession, table: str) -> list[tuple[int, str, bool]]:
+    fs, jpath, jvm = _fs(spark, table)
+    if not fs.exists(jpath):
+        return []
+    found = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(PREFIX) and name[len(PREFIX):].isdigit():
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            found.append((int(name[len(PREFIX):]), status.getPath().toString(), done))
+    return sorted(found)
+
+
+def write_snapshot(df: DataFrame, table: str) -> str:
+    """Write ``df`` as the next snapshot of ``table`` and return the snapshot path."""
+    versions = _versions(df.sparkSession, table)
+    number = versions[-1][0] + 1 if versions else 1
+    target = f"{table.rstrip('/')}/{PREFIX}{number:06d}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def current_snapshot(spark: SparkSession, table: str) -> str | None:
+    """Path of the newest complete snapshot of ``table``, or None."""
+    complete = [path for _, path, done in _versions(spark, table) if done]
+    return complete[-1] if complete else None
+
+
+def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
+    """Read the newest complete snapshot of ``table``."""
+    path = current_snapshot(spark, table)
+    if path is None:
+        raise FileNotFoundError(f"no complete snapshot under {table}")
+    return spark.read.parquet(path)
