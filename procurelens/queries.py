@@ -28,10 +28,12 @@ from procurelens.operators.metrics import (
 from procurelens.operators.metrics import award_invite_rate as _award_invite_rate
 from procurelens.operators.rows import blank_name_counts, profile
 from procurelens.plans import purchase_orders as po_plans
+from procurelens.plans.refresh import refresh_snapshots
 from procurelens.plans import requisitions as pr_plans
 from procurelens.plans import scorecard as sc
 from procurelens.plans import sourcing as s2c_plans
 from procurelens.plans import spend as spend_plans
+from procurelens.session import scratch_root
 from procurelens.sources.tables import INPUT_SCHEMAS, read_table
 
 T = read_table
@@ -292,3 +294,10 @@ def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return sc.supplier_scorecard(curate_spend(spark, root), curate_sourcing(spark, root),
                                  curate_purchase_orders(spark, root), curate_requisitions(spark, root),
                                  T(spark, root, "org_aliases"), T(spark, root, "supplier_lists"))
+
+
+# Snapshots -----------------------------------------------------------------------------
+
+def refresh_all_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the five tables under the shared scratch folder; rows written per table."""
+    return refresh_snapshots(spark, root, f"{scratch_root(spark)}/procurelens/curated")
