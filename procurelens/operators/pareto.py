@@ -11,7 +11,8 @@ single task, suppliers are put in buckets by a monotone function of their rounde
 (the sign and the binary magnitude of the integer share units), so that every bucket
 holds a contiguous stretch of the global order. Each bucket is sorted on its own task,
 and the units of all earlier buckets come from a tiny per-bucket aggregate. Suppliers
-whose share rounds to zero add nothing to the running share and are never sorted.
+whose share rounds to zero add nothing to the running share, so they are spread over
+many small window partitions instead of one.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ _BUCKET = "_bucket"
 # Bucket order along the global order: buckets before the zero-share suppliers,
 # the zero-share suppliers, buckets after them.
 _FRONT, _ZERO, _BACK = 100, 200, 300
+ZERO_SPREAD = 1024
 
 
 def supplier_weights(facts: DataFrame, key: str, amount: str | None = None,
@@ -72,16 +74,16 @@ def pareto_cut(weights: DataFrame, key: str, weight: str = "weight",
                .withColumn("_offset", F.coalesce(F.sum("_bucket_units").over(earlier), F.lit(0)))
                .select(_BUCKET, "_offset"))
 
-    in_bucket = (Window.partitionBy(_BUCKET)
+    # Zero-share suppliers add nothing to the running share, so their order does not
+    # matter: spreading them over many window partitions keeps a long tail of tiny
+    # suppliers from landing on one task.
+    flat = F.col(_BUCKET).isNull() | (F.col(_BUCKET) == _ZERO)
+    spread = F.when(flat, F.pmod(F.hash(F.col(key)), F.lit(ZERO_SPREAD))).otherwise(F.lit(0))
+    in_bucket = (Window.partitionBy(_BUCKET, "_spread")
                  .orderBy(F.col(weight).desc(), F.col(key).asc())
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    sorted_part = (rows.where(F.col(_BUCKET).isNotNull() & (F.col(_BUCKET) != _ZERO))
-                   .withColumn("_within", F.sum(_UNITS).over(in_bucket)))
-    flat_part = (rows.where(F.col(_BUCKET).isNull() | (F.col(_BUCKET) == _ZERO))
-                 .withColumn("_within", F.when(F.col(_BUCKET).isNotNull(), F.lit(0).cast("long"))))
-
-    running = F.col("_offset") + F.col("_within")
-    return (sorted_part.unionByName(flat_part)
+    running = F.col("_offset") + F.sum(_UNITS).over(in_bucket)
+    return (rows.withColumn("_spread", spread)
             .join(F.broadcast(offsets), _BUCKET, "left")
             .select(
                 key,

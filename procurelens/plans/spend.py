@@ -65,28 +65,27 @@ def supplier_totals(invoices: DataFrame) -> DataFrame:
         F.coalesce(F.sum(AMOUNT), F.lit(0)).cast("double").alias("total_spend"))
 
 
-def spend_cut(invoices: DataFrame, digits: int = 4, threshold: float = 90.0) -> DataFrame:
-    """The Pareto cut by qualified spend; NULL-supplier spend counts in the grand total."""
-    facts = qualified_with_amount(invoices)
+def spend_cut(facts: DataFrame, digits: int = 4, threshold: float = 90.0) -> DataFrame:
+    """The Pareto cut over ``qualified_with_amount`` rows; NULL-supplier spend counts in the total."""
     weights = supplier_weights(facts, KEY, AMOUNT)
     return pareto_cut(weights, KEY, threshold=threshold, digits=digits, null_in_total=True)
 
 
 def pareto_suppliers(invoices: DataFrame) -> DataFrame:
     """Each supplier's share of qualified spend, running share and keep flag."""
-    return spend_cut(invoices).select(
+    return spend_cut(qualified_with_amount(invoices)).select(
         KEY, F.col("weight").cast("double").alias("total_spend"), "share", "running_share", "kept")
 
 
 def curate_spend(invoices: DataFrame, threshold: float = 90.0) -> DataFrame:
     """Qualified invoices of the top suppliers with each supplier's ``Spend_Percentage``."""
     facts = qualified_with_amount(invoices)
-    cut = spend_cut(invoices, threshold=threshold)
+    cut = spend_cut(facts, threshold=threshold)
     return keep_top(facts, cut, KEY, "Spend_Percentage").select(*SPEND_COLUMNS, "Spend_Percentage")
 
 
 def coarse_spend_cut(invoices: DataFrame, threshold: float = 90.0) -> DataFrame:
     """As ``curate_spend`` with shares rounded to whole percent and no share column."""
     facts = qualified_with_amount(invoices)
-    cut = spend_cut(invoices, digits=0, threshold=threshold)
+    cut = spend_cut(facts, digits=0, threshold=threshold)
     return keep_top(facts, cut, KEY).select(*SPEND_COLUMNS)

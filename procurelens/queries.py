@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from procurelens.functions.text import GRAIN
 from procurelens.operators import aliases as alias_ops
-from procurelens.operators.currency import latest_rates as _latest_rates
+from procurelens.operators.currency import latest_rates as newest_rates
 from procurelens.operators.currency import rate_intervals
 from procurelens.operators.metrics import (
     PROJECT_COHORTS,
@@ -25,7 +25,7 @@ from procurelens.operators.metrics import (
     sourcing_facts,
     spend_block,
 )
-from procurelens.operators.metrics import award_invite_rate as _award_invite_rate
+from procurelens.operators.metrics import award_invite_rate as award_rate_block
 from procurelens.operators.rows import blank_name_counts, profile
 from procurelens.plans import purchase_orders as po_plans
 from procurelens.plans.refresh import refresh_snapshots
@@ -36,268 +36,438 @@ from procurelens.plans import spend as spend_plans
 from procurelens.session import scratch_root
 from procurelens.sources.tables import INPUT_SCHEMAS, read_table
 
-T = read_table
+class _Tables:
+    """Input tables of one query run, each read and checked once however often used."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root, self._read = spark, root, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.root, name)
+        return self._read[name]
+
+
 
 
 # Spend ---------------------------------------------------------------------------------
 
-def qualified_spend(spark: SparkSession, root: str) -> DataFrame:
-    return spend_plans.qualified_spend(T(spark, root, "invoice_spend"))
+def _qualified_spend(t: _Tables) -> DataFrame:
+    return spend_plans.qualified_spend(t["invoice_spend"])
 
 
-def unparseable_spend_amounts(spark: SparkSession, root: str) -> DataFrame:
-    return spend_plans.unparseable_amounts(T(spark, root, "invoice_spend"))
+def _unparseable_spend_amounts(t: _Tables) -> DataFrame:
+    return spend_plans.unparseable_amounts(t["invoice_spend"])
 
 
-def spend_supplier_totals(spark: SparkSession, root: str) -> DataFrame:
-    return spend_plans.supplier_totals(T(spark, root, "invoice_spend"))
+def _spend_supplier_totals(t: _Tables) -> DataFrame:
+    return spend_plans.supplier_totals(t["invoice_spend"])
 
 
-def spend_pareto_suppliers(spark: SparkSession, root: str) -> DataFrame:
-    return spend_plans.pareto_suppliers(T(spark, root, "invoice_spend"))
+def _spend_pareto_suppliers(t: _Tables) -> DataFrame:
+    return spend_plans.pareto_suppliers(t["invoice_spend"])
 
 
-def curate_spend(spark: SparkSession, root: str) -> DataFrame:
-    return spend_plans.curate_spend(T(spark, root, "invoice_spend"))
+def _curate_spend(t: _Tables) -> DataFrame:
+    return spend_plans.curate_spend(t["invoice_spend"])
 
 
-def coarse_spend_cut(spark: SparkSession, root: str) -> DataFrame:
-    return spend_plans.coarse_spend_cut(T(spark, root, "invoice_spend"))
+def _coarse_spend_cut(t: _Tables) -> DataFrame:
+    return spend_plans.coarse_spend_cut(t["invoice_spend"])
 
 
 # Purchase orders -----------------------------------------------------------------------
 
-def convert_po_values(spark: SparkSession, root: str) -> DataFrame:
-    return po_plans.convert_po_values(T(spark, root, "po_lines"), T(spark, root, "fx_rates"))
+def _convert_po_values(t: _Tables) -> DataFrame:
+    return po_plans.convert_po_values(t["po_lines"], t["fx_rates"])
 
 
-def latest_rates(spark: SparkSession, root: str) -> DataFrame:
-    return _latest_rates(T(spark, root, "fx_rates"))
+def _latest_rates(t: _Tables) -> DataFrame:
+    return newest_rates(t["fx_rates"])
 
 
-def rate_validity_intervals(spark: SparkSession, root: str) -> DataFrame:
-    return rate_intervals(T(spark, root, "fx_rates"))
+def _rate_validity_intervals(t: _Tables) -> DataFrame:
+    return rate_intervals(t["fx_rates"])
 
 
-def po_rate_asof(spark: SparkSession, root: str) -> DataFrame:
-    return po_plans.rate_asof(T(spark, root, "po_lines"), T(spark, root, "fx_rates"))
+def _po_rate_asof(t: _Tables) -> DataFrame:
+    return po_plans.rate_asof(t["po_lines"], t["fx_rates"])
 
 
-def po_fx_summary(spark: SparkSession, root: str) -> DataFrame:
-    return po_plans.fx_summary(T(spark, root, "po_lines"), T(spark, root, "fx_rates"))
+def _po_fx_summary(t: _Tables) -> DataFrame:
+    return po_plans.fx_summary(t["po_lines"], t["fx_rates"])
 
 
-def po_usd_by_supplier(spark: SparkSession, root: str) -> DataFrame:
-    return po_plans.usd_by_supplier(T(spark, root, "po_lines"), T(spark, root, "org_aliases"),
-                                    T(spark, root, "fx_rates"))
+def _po_usd_by_supplier(t: _Tables) -> DataFrame:
+    return po_plans.usd_by_supplier(t["po_lines"], t["org_aliases"],
+                                    t["fx_rates"])
 
 
-def po_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
-    return po_plans.duplicate_lines(T(spark, root, "po_lines"))
+def _po_duplicate_rows(t: _Tables) -> DataFrame:
+    return po_plans.duplicate_lines(t["po_lines"])
 
 
-def po_rates_after_order(spark: SparkSession, root: str) -> DataFrame:
-    return po_plans.rates_after_order(T(spark, root, "po_lines"), T(spark, root, "fx_rates"))
+def _po_rates_after_order(t: _Tables) -> DataFrame:
+    return po_plans.rates_after_order(t["po_lines"], t["fx_rates"])
 
 
-def po_pareto_suppliers(spark: SparkSession, root: str) -> DataFrame:
-    return po_plans.pareto_suppliers(T(spark, root, "po_lines"))
+def _po_pareto_suppliers(t: _Tables) -> DataFrame:
+    return po_plans.pareto_suppliers(t["po_lines"])
 
 
-def curate_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
-    return po_plans.curate_purchase_orders(T(spark, root, "po_lines"), T(spark, root, "org_aliases"),
-                                           T(spark, root, "fx_rates"))
+def _curate_purchase_orders(t: _Tables) -> DataFrame:
+    return po_plans.curate_purchase_orders(t["po_lines"], t["org_aliases"],
+                                           t["fx_rates"])
 
 
-def po_metrics_by_grain(spark: SparkSession, root: str) -> DataFrame:
-    return po_block(curate_purchase_orders(spark, root))
+def _po_metrics_by_grain(t: _Tables) -> DataFrame:
+    return po_block(_curate_purchase_orders(t))
 
 
 # Requisitions --------------------------------------------------------------------------
 
-def stacked_requisitions(spark: SparkSession, root: str) -> DataFrame:
-    return pr_plans.stacked_requisitions(T(spark, root, "pr_headers"), T(spark, root, "pr_details"))
+def _stacked_requisitions(t: _Tables) -> DataFrame:
+    return pr_plans.stacked_requisitions(t["pr_headers"], t["pr_details"])
 
 
-def pr_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
-    return pr_plans.duplicate_requisitions(T(spark, root, "pr_headers"), T(spark, root, "pr_details"))
+def _pr_duplicate_rows(t: _Tables) -> DataFrame:
+    return pr_plans.duplicate_requisitions(t["pr_headers"], t["pr_details"])
 
 
-def pr_pareto_suppliers(spark: SparkSession, root: str) -> DataFrame:
-    return pr_plans.pareto_suppliers(T(spark, root, "pr_headers"), T(spark, root, "pr_details"))
+def _pr_pareto_suppliers(t: _Tables) -> DataFrame:
+    return pr_plans.pareto_suppliers(t["pr_headers"], t["pr_details"])
 
 
-def curate_requisitions(spark: SparkSession, root: str) -> DataFrame:
-    return pr_plans.curate_requisitions(T(spark, root, "pr_headers"), T(spark, root, "pr_details"),
-                                        T(spark, root, "org_aliases"))
+def _curate_requisitions(t: _Tables) -> DataFrame:
+    return pr_plans.curate_requisitions(t["pr_headers"], t["pr_details"],
+                                        t["org_aliases"])
 
 
-def pr_metrics_by_grain(spark: SparkSession, root: str) -> DataFrame:
-    return pr_block(curate_requisitions(spark, root))
+def _pr_metrics_by_grain(t: _Tables) -> DataFrame:
+    return pr_block(_curate_requisitions(t))
 
 
-def pr_header_sample(spark: SparkSession, root: str) -> DataFrame:
-    return pr_plans.header_sample(T(spark, root, "pr_headers"))
+def _pr_header_sample(t: _Tables) -> DataFrame:
+    return pr_plans.header_sample(t["pr_headers"])
 
 
-def requisition_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return pr_plans.leaderboard(T(spark, root, "pr_headers"))
+def _requisition_leaderboard(t: _Tables) -> DataFrame:
+    return pr_plans.leaderboard(t["pr_headers"])
 
 
 # Sourcing ------------------------------------------------------------------------------
 
-def curate_sourcing(spark: SparkSession, root: str) -> DataFrame:
-    return s2c_plans.curate_sourcing(T(spark, root, "sourcing_suppliers"), T(spark, root, "sourcing_projects"),
-                                     T(spark, root, "sourcing_contacts"), T(spark, root, "org_aliases"))
+def _curate_sourcing(t: _Tables) -> DataFrame:
+    return s2c_plans.curate_sourcing(t["sourcing_suppliers"], t["sourcing_projects"],
+                                     t["sourcing_contacts"], t["org_aliases"])
 
 
-def sourcing_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return s2c_plans.supplier_coverage(T(spark, root, "sourcing_projects"), T(spark, root, "sourcing_suppliers"),
-                                       T(spark, root, "sourcing_contacts"))
+def _sourcing_coverage(t: _Tables) -> DataFrame:
+    return s2c_plans.supplier_coverage(t["sourcing_projects"], t["sourcing_suppliers"],
+                                       t["sourcing_contacts"])
 
 
-def multi_geo_projects(spark: SparkSession, root: str) -> DataFrame:
-    return s2c_plans.multi_geo_projects(T(spark, root, "sourcing_projects"))
+def _multi_geo_projects(t: _Tables) -> DataFrame:
+    return s2c_plans.multi_geo_projects(t["sourcing_projects"])
 
 
-def sourcing_orphan_suppliers(spark: SparkSession, root: str) -> DataFrame:
-    return s2c_plans.orphan_suppliers(T(spark, root, "sourcing_suppliers"), T(spark, root, "sourcing_projects"))
+def _sourcing_orphan_suppliers(t: _Tables) -> DataFrame:
+    return s2c_plans.orphan_suppliers(t["sourcing_suppliers"], t["sourcing_projects"])
 
 
-def contact_fanout(spark: SparkSession, root: str) -> DataFrame:
-    return s2c_plans.contact_fanout(T(spark, root, "sourcing_contacts"), T(spark, root, "sourcing_suppliers"))
+def _contact_fanout(t: _Tables) -> DataFrame:
+    return s2c_plans.contact_fanout(t["sourcing_contacts"], t["sourcing_suppliers"])
 
 
-def _sourcing_facts(spark: SparkSession, root: str) -> DataFrame:
-    return sourcing_facts(curate_sourcing(spark, root))
+def _sourcing_facts(t: _Tables) -> DataFrame:
+    return sourcing_facts(_curate_sourcing(t))
 
 
-def sourcing_totals_by_grain(spark: SparkSession, root: str) -> DataFrame:
-    return sourcing_blocks(_sourcing_facts(spark, root)).select(*GRAIN, *SOURCING_TOTAL_COLUMNS)
+def _sourcing_totals_by_grain(t: _Tables) -> DataFrame:
+    return sourcing_blocks(_sourcing_facts(t)).select(*GRAIN, *SOURCING_TOTAL_COLUMNS)
 
 
-def cohort_project_counts(spark: SparkSession, root: str) -> DataFrame:
-    return sourcing_blocks(_sourcing_facts(spark, root)).select(*GRAIN, *[n for n, _ in PROJECT_COHORTS])
+def _cohort_project_counts(t: _Tables) -> DataFrame:
+    return sourcing_blocks(_sourcing_facts(t)).select(*GRAIN, *[n for n, _ in PROJECT_COHORTS])
 
 
-def cohort_savings_ratios(spark: SparkSession, root: str) -> DataFrame:
-    return sourcing_blocks(_sourcing_facts(spark, root)).select(*GRAIN, *[r for r, _, _ in SAVINGS_COHORTS])
+def _cohort_savings_ratios(t: _Tables) -> DataFrame:
+    return sourcing_blocks(_sourcing_facts(t)).select(*GRAIN, *[r for r, _, _ in SAVINGS_COHORTS])
 
 
-def cohort_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return sourcing_blocks(_sourcing_facts(spark, root)).select(*GRAIN, *[o for _, o, _ in SAVINGS_COHORTS])
+def _cohort_outliers(t: _Tables) -> DataFrame:
+    return sourcing_blocks(_sourcing_facts(t)).select(*GRAIN, *[o for _, o, _ in SAVINGS_COHORTS])
 
 
-def award_invite_rate(spark: SparkSession, root: str) -> DataFrame:
-    return _award_invite_rate(_sourcing_facts(spark, root))
+def _award_invite_rate(t: _Tables) -> DataFrame:
+    return award_rate_block(_sourcing_facts(t))
 
 
 # Aliases and names ---------------------------------------------------------------------
 
-def clean_aliases(spark: SparkSession, root: str) -> DataFrame:
-    return alias_ops.clean_aliases(T(spark, root, "org_aliases"))
+def _clean_aliases(t: _Tables) -> DataFrame:
+    return alias_ops.clean_aliases(t["org_aliases"])
 
 
-def alias_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return alias_ops.alias_conflicts(T(spark, root, "org_aliases"))
+def _alias_conflicts(t: _Tables) -> DataFrame:
+    return alias_ops.alias_conflicts(t["org_aliases"])
 
 
-def _raw_name_sources(spark: SparkSession, root: str) -> list[tuple[str, DataFrame, str]]:
+def _raw_name_sources(t: _Tables) -> list[tuple[str, DataFrame, str]]:
     return [
-        ("po_lines", T(spark, root, "po_lines"), "Supplier_Name_Original"),
-        ("pr_headers", T(spark, root, "pr_headers"), "Supplier_Name_Original"),
-        ("pr_details", T(spark, root, "pr_details"), "Supplier_Name_Original"),
-        ("sourcing_suppliers", T(spark, root, "sourcing_suppliers"), "ORIG_Supplier_Name"),
+        ("po_lines", t["po_lines"], "Supplier_Name_Original"),
+        ("pr_headers", t["pr_headers"], "Supplier_Name_Original"),
+        ("pr_details", t["pr_details"], "Supplier_Name_Original"),
+        ("sourcing_suppliers", t["sourcing_suppliers"], "ORIG_Supplier_Name"),
     ]
 
 
-def supplier_name_map(spark: SparkSession, root: str) -> DataFrame:
+def _supplier_name_map(t: _Tables) -> DataFrame:
     raw = None
-    for _, df, column in _raw_name_sources(spark, root):
+    for _, df, column in _raw_name_sources(t):
         names = df.select(F.col(column).alias("raw_name"))
         raw = names if raw is None else raw.unionByName(names)
     raw = raw.where(F.col("raw_name").isNotNull()).distinct()
-    return alias_ops.name_map(raw, T(spark, root, "org_aliases"))
+    return alias_ops.name_map(raw, t["org_aliases"])
 
 
-def alias_match_rates(spark: SparkSession, root: str) -> DataFrame:
-    aliases = T(spark, root, "org_aliases")
+def _alias_match_rates(t: _Tables) -> DataFrame:
+    aliases = t["org_aliases"]
     parts = [alias_ops.match_rates(df, column, aliases, source)
-             for source, df, column in _raw_name_sources(spark, root)]
+             for source, df, column in _raw_name_sources(t)]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
-def alias_chain_closure(spark: SparkSession, root: str) -> DataFrame:
-    return alias_ops.alias_chain_closure(T(spark, root, "org_aliases"))
+def _alias_chain_closure(t: _Tables) -> DataFrame:
+    return alias_ops.alias_chain_closure(t["org_aliases"])
 
 
-def supplier_name_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return alias_ops.name_clusters(T(spark, root, "org_aliases"))
+def _supplier_name_clusters(t: _Tables) -> DataFrame:
+    return alias_ops.name_clusters(t["org_aliases"])
 
 
-def blank_supplier_rows(spark: SparkSession, root: str) -> DataFrame:
+def _blank_supplier_rows(t: _Tables) -> DataFrame:
     sources = [("invoice_spend", "NORMALIZED_SUPPLIER_NAME"), ("po_lines", "Supplier_Name_Original"),
                ("pr_headers", "Supplier_Name_Original"), ("pr_details", "Supplier_Name_Original"),
                ("sourcing_suppliers", "ORIG_Supplier_Name"), ("supplier_lists", "Supplier_Name")]
-    parts = [blank_name_counts(T(spark, root, table).select(column), column, table) for table, column in sources]
+    parts = [blank_name_counts(t[table].select(column), column, table) for table, column in sources]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
-def table_profile(spark: SparkSession, root: str) -> DataFrame:
-    return profile({name: T(spark, root, name, check=False) for name in INPUT_SCHEMAS})
+def _table_profile(t: _Tables) -> DataFrame:
+    return profile({name: read_table(t.spark, t.root, name, check=False) for name in INPUT_SCHEMAS})
 
 
 # Scorecard -----------------------------------------------------------------------------
 
-def supplier_spine(spark: SparkSession, root: str) -> DataFrame:
-    return sc.supplier_spine(T(spark, root, "supplier_lists"), T(spark, root, "org_aliases"))
+def _supplier_spine(t: _Tables) -> DataFrame:
+    return sc.supplier_spine(t["supplier_lists"], t["org_aliases"])
 
 
-def normalized_name_flags(spark: SparkSession, root: str) -> DataFrame:
-    return sc.normalized_flags(supplier_spine(spark, root), T(spark, root, "org_aliases"))
+def _normalized_name_flags(t: _Tables) -> DataFrame:
+    return sc.normalized_flags(_supplier_spine(t), t["org_aliases"])
 
 
-def source_presence_flags(spark: SparkSession, root: str) -> DataFrame:
-    return sc.presence_flags(supplier_spine(spark, root), T(spark, root, "supplier_lists"),
-                             T(spark, root, "org_aliases"))
+def _source_presence_flags(t: _Tables) -> DataFrame:
+    return sc.presence_flags(_supplier_spine(t), t["supplier_lists"],
+                             t["org_aliases"])
 
 
-def invalid_supplier_names(spark: SparkSession, root: str) -> DataFrame:
-    return sc.invalid_names(supplier_spine(spark, root))
+def _invalid_supplier_names(t: _Tables) -> DataFrame:
+    return sc.invalid_names(_supplier_spine(t))
 
 
-def spend_metrics_by_grain(spark: SparkSession, root: str) -> DataFrame:
-    return spend_block(curate_spend(spark, root))
+def _spend_metrics_by_grain(t: _Tables) -> DataFrame:
+    return spend_block(_curate_spend(t))
 
 
-def award_rate_by_grain(spark: SparkSession, root: str) -> DataFrame:
-    return sc.award_on_spine(supplier_spine(spark, root), award_invite_rate(spark, root))
+def _award_rate_by_grain(t: _Tables) -> DataFrame:
+    return sc.award_on_spine(_supplier_spine(t), _award_invite_rate(t))
 
 
-def supplier_cumulative_spend(spark: SparkSession, root: str) -> DataFrame:
-    return sc.cumulative_spend(supplier_spine(spark, root), spend_metrics_by_grain(spark, root),
-                               sourcing_totals_by_grain(spark, root), po_metrics_by_grain(spark, root),
-                               pr_metrics_by_grain(spark, root))
+def _supplier_cumulative_spend(t: _Tables) -> DataFrame:
+    return sc.cumulative_spend(_supplier_spine(t), _spend_metrics_by_grain(t),
+                               _sourcing_totals_by_grain(t), _po_metrics_by_grain(t),
+                               _pr_metrics_by_grain(t))
 
 
-def savings_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
-    return sc.savings_outliers(supplier_spine(spark, root), sourcing_blocks(_sourcing_facts(spark, root)))
+def _savings_outlier_flags(t: _Tables) -> DataFrame:
+    return sc.savings_outliers(_supplier_spine(t), sourcing_blocks(_sourcing_facts(t)))
 
 
-def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    return sc.supplier_scorecard(curate_spend(spark, root), curate_sourcing(spark, root),
-                                 curate_purchase_orders(spark, root), curate_requisitions(spark, root),
-                                 T(spark, root, "org_aliases"), T(spark, root, "supplier_lists"))
+def _supplier_scorecard(t: _Tables) -> DataFrame:
+    return sc.supplier_scorecard(_curate_spend(t), _curate_sourcing(t),
+                                 _curate_purchase_orders(t), _curate_requisitions(t),
+                                 t["org_aliases"], t["supplier_lists"])
 
 
 # Snapshots -----------------------------------------------------------------------------
 
-def refresh_all_snapshots(spark: SparkSession, root: str) -> DataFrame:
+def _refresh_all_snapshots(t: _Tables) -> DataFrame:
     """Rebuild the five tables under the shared scratch folder; rows written per table."""
-    return refresh_snapshots(spark, root, f"{scratch_root(spark)}/procurelens/curated")
+    return refresh_snapshots(t.spark, t.root, f"{scratch_root(t.spark)}/procurelens/curated")
+
+
+# Public queries: each reads its tables once -------------------------------------
+
+def qualified_spend(spark: SparkSession, root: str) -> DataFrame:
+    return _qualified_spend(_Tables(spark, root))
+
+def unparseable_spend_amounts(spark: SparkSession, root: str) -> DataFrame:
+    return _unparseable_spend_amounts(_Tables(spark, root))
+
+def spend_supplier_totals(spark: SparkSession, root: str) -> DataFrame:
+    return _spend_supplier_totals(_Tables(spark, root))
+
+def spend_pareto_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    return _spend_pareto_suppliers(_Tables(spark, root))
+
+def curate_spend(spark: SparkSession, root: str) -> DataFrame:
+    return _curate_spend(_Tables(spark, root))
+
+def coarse_spend_cut(spark: SparkSession, root: str) -> DataFrame:
+    return _coarse_spend_cut(_Tables(spark, root))
+
+def convert_po_values(spark: SparkSession, root: str) -> DataFrame:
+    return _convert_po_values(_Tables(spark, root))
+
+def latest_rates(spark: SparkSession, root: str) -> DataFrame:
+    return _latest_rates(_Tables(spark, root))
+
+def rate_validity_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return _rate_validity_intervals(_Tables(spark, root))
+
+def po_rate_asof(spark: SparkSession, root: str) -> DataFrame:
+    return _po_rate_asof(_Tables(spark, root))
+
+def po_fx_summary(spark: SparkSession, root: str) -> DataFrame:
+    return _po_fx_summary(_Tables(spark, root))
+
+def po_usd_by_supplier(spark: SparkSession, root: str) -> DataFrame:
+    return _po_usd_by_supplier(_Tables(spark, root))
+
+def po_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    return _po_duplicate_rows(_Tables(spark, root))
+
+def po_rates_after_order(spark: SparkSession, root: str) -> DataFrame:
+    return _po_rates_after_order(_Tables(spark, root))
+
+def po_pareto_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    return _po_pareto_suppliers(_Tables(spark, root))
+
+def curate_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
+    return _curate_purchase_orders(_Tables(spark, root))
+
+def po_metrics_by_grain(spark: SparkSession, root: str) -> DataFrame:
+    return _po_metrics_by_grain(_Tables(spark, root))
+
+def stacked_requisitions(spark: SparkSession, root: str) -> DataFrame:
+    return _stacked_requisitions(_Tables(spark, root))
+
+def pr_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    return _pr_duplicate_rows(_Tables(spark, root))
+
+def pr_pareto_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    return _pr_pareto_suppliers(_Tables(spark, root))
+
+def curate_requisitions(spark: SparkSession, root: str) -> DataFrame:
+    return _curate_requisitions(_Tables(spark, root))
+
+def pr_metrics_by_grain(spark: SparkSession, root: str) -> DataFrame:
+    return _pr_metrics_by_grain(_Tables(spark, root))
+
+def pr_header_sample(spark: SparkSession, root: str) -> DataFrame:
+    return _pr_header_sample(_Tables(spark, root))
+
+def requisition_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return _requisition_leaderboard(_Tables(spark, root))
+
+def curate_sourcing(spark: SparkSession, root: str) -> DataFrame:
+    return _curate_sourcing(_Tables(spark, root))
+
+def sourcing_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return _sourcing_coverage(_Tables(spark, root))
+
+def multi_geo_projects(spark: SparkSession, root: str) -> DataFrame:
+    return _multi_geo_projects(_Tables(spark, root))
+
+def sourcing_orphan_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    return _sourcing_orphan_suppliers(_Tables(spark, root))
+
+def contact_fanout(spark: SparkSession, root: str) -> DataFrame:
+    return _contact_fanout(_Tables(spark, root))
+
+def sourcing_totals_by_grain(spark: SparkSession, root: str) -> DataFrame:
+    return _sourcing_totals_by_grain(_Tables(spark, root))
+
+def cohort_project_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _cohort_project_counts(_Tables(spark, root))
+
+def cohort_savings_ratios(spark: SparkSession, root: str) -> DataFrame:
+    return _cohort_savings_ratios(_Tables(spark, root))
+
+def cohort_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return _cohort_outliers(_Tables(spark, root))
+
+def award_invite_rate(spark: SparkSession, root: str) -> DataFrame:
+    return _award_invite_rate(_Tables(spark, root))
+
+def clean_aliases(spark: SparkSession, root: str) -> DataFrame:
+    return _clean_aliases(_Tables(spark, root))
+
+def alias_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return _alias_conflicts(_Tables(spark, root))
+
+def supplier_name_map(spark: SparkSession, root: str) -> DataFrame:
+    return _supplier_name_map(_Tables(spark, root))
+
+def alias_match_rates(spark: SparkSession, root: str) -> DataFrame:
+    return _alias_match_rates(_Tables(spark, root))
+
+def alias_chain_closure(spark: SparkSession, root: str) -> DataFrame:
+    return _alias_chain_closure(_Tables(spark, root))
+
+def supplier_name_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return _supplier_name_clusters(_Tables(spark, root))
+
+def blank_supplier_rows(spark: SparkSession, root: str) -> DataFrame:
+    return _blank_supplier_rows(_Tables(spark, root))
+
+def table_profile(spark: SparkSession, root: str) -> DataFrame:
+    return _table_profile(_Tables(spark, root))
+
+def supplier_spine(spark: SparkSession, root: str) -> DataFrame:
+    return _supplier_spine(_Tables(spark, root))
+
+def normalized_name_flags(spark: SparkSession, root: str) -> DataFrame:
+    return _normalized_name_flags(_Tables(spark, root))
+
+def source_presence_flags(spark: SparkSession, root: str) -> DataFrame:
+    return _source_presence_flags(_Tables(spark, root))
+
+def invalid_supplier_names(spark: SparkSession, root: str) -> DataFrame:
+    return _invalid_supplier_names(_Tables(spark, root))
+
+def spend_metrics_by_grain(spark: SparkSession, root: str) -> DataFrame:
+    return _spend_metrics_by_grain(_Tables(spark, root))
+
+def award_rate_by_grain(spark: SparkSession, root: str) -> DataFrame:
+    return _award_rate_by_grain(_Tables(spark, root))
+
+def supplier_cumulative_spend(spark: SparkSession, root: str) -> DataFrame:
+    return _supplier_cumulative_spend(_Tables(spark, root))
+
+def savings_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
+    return _savings_outlier_flags(_Tables(spark, root))
+
+def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return _supplier_scorecard(_Tables(spark, root))
+
+def refresh_all_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return _refresh_all_snapshots(_Tables(spark, root))
