@@ -33,8 +33,15 @@ from procurelens.plans import requisitions as pr_plans
 from procurelens.plans import scorecard as sc
 from procurelens.plans import sourcing as s2c_plans
 from procurelens.plans import spend as spend_plans
-from procurelens.session import scratch_root
-from procurelens.sources.tables import INPUT_SCHEMAS, read_table
+from procurelens.session import run_folder, scratch_root
+from procurelens.sources.snapshots import read_snapshot
+from procurelens.sources.tables import INPUT_SCHEMAS, read_table, stream_table
+from procurelens.streaming import (
+    start_curate_sourcing,
+    start_dedupe_po_lines,
+    start_po_conversion,
+    start_spend_totals,
+)
 
 class _Tables:
     """Input tables of one query run, each read and checked once however often used."""
@@ -471,3 +478,35 @@ def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_all_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return _refresh_all_snapshots(_Tables(spark, root))
+
+
+# Streams: each runs its streaming job over the whole table, then reads the sink ------------
+
+def stream_convert_po_values(spark: SparkSession, root: str) -> DataFrame:
+    t, base = _Tables(spark, root), run_folder(spark, "stream-convert-po")
+    query = start_po_conversion(stream_table(spark, root, "po_lines"), t["fx_rates"],
+                                f"{base}/sink", f"{base}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/sink")
+
+
+def stream_dedupe_po_lines(spark: SparkSession, root: str) -> DataFrame:
+    base = run_folder(spark, "stream-dedupe-po")
+    query = start_dedupe_po_lines(stream_table(spark, root, "po_lines"), f"{base}/sink", f"{base}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/sink")
+
+
+def stream_spend_supplier_totals(spark: SparkSession, root: str) -> DataFrame:
+    base = run_folder(spark, "stream-spend-totals")
+    query = start_spend_totals(stream_table(spark, root, "invoice_spend"), f"{base}/totals", f"{base}/checkpoint")
+    query.awaitTermination()
+    return read_snapshot(spark, f"{base}/totals")
+
+
+def stream_curate_sourcing(spark: SparkSession, root: str) -> DataFrame:
+    t, base = _Tables(spark, root), run_folder(spark, "stream-curate-sourcing")
+    query = start_curate_sourcing(stream_table(spark, root, "sourcing_suppliers"), t["sourcing_projects"],
+                                  t["sourcing_contacts"], t["org_aliases"], f"{base}/sink", f"{base}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/sink")
