@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.functions.text import GRAIN
+from procurelens.functions.text import GRAIN, fill_dimensions
 from procurelens.operators import aliases as alias_ops
 from procurelens.operators.currency import latest_rates as newest_rates
 from procurelens.operators.currency import rate_intervals
@@ -27,6 +27,7 @@ from procurelens.operators.metrics import (
 )
 from procurelens.operators.metrics import award_invite_rate as award_rate_block
 from procurelens.operators.rows import blank_name_counts, profile
+from procurelens.operators.sketches import approx_distinct, large_suppliers
 from procurelens.plans import purchase_orders as po_plans
 from procurelens.plans.refresh import refresh_snapshots
 from procurelens.plans import requisitions as pr_plans
@@ -510,3 +511,23 @@ def stream_curate_sourcing(spark: SparkSession, root: str) -> DataFrame:
                                   t["sourcing_contacts"], t["org_aliases"], f"{base}/sink", f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{base}/sink")
+
+
+# Approximate aggregates ------------------------------------------------------------------
+
+def approx_distinct_clients_by_grain(spark: SparkSession, root: str) -> DataFrame:
+    spend = fill_dimensions(_curate_spend(_Tables(spark, root)))
+    return approx_distinct(spend, GRAIN, "Client_ID", "clients_estimate")
+
+
+def approx_distinct_projects_by_grain(spark: SparkSession, root: str) -> DataFrame:
+    return approx_distinct(_sourcing_facts(_Tables(spark, root)), GRAIN, "ProjectID", "projects_estimate")
+
+
+def approx_top_spend_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    facts = spend_plans.qualified_with_amount(_Tables(spark, root)["invoice_spend"])
+    totals = (facts.where(F.col(spend_plans.KEY).isNotNull()).groupBy(spend_plans.KEY)
+              .agg(F.coalesce(F.sum(spend_plans.AMOUNT), F.lit(0)).alias("_total")))
+    grand = facts.agg(F.coalesce(F.sum(spend_plans.AMOUNT), F.lit(0)).alias("grand_total"))
+    top = large_suppliers(totals, spend_plans.KEY, "_total", grand)
+    return top.select(spend_plans.KEY, F.col("_total").cast("double").alias("total_spend"))
