@@ -29,6 +29,7 @@ from procurelens.operators.metrics import award_invite_rate as award_rate_block
 from procurelens.operators.rows import blank_name_counts, profile
 from procurelens.operators.sketches import approx_distinct, large_suppliers
 from procurelens.plans import purchase_orders as po_plans
+from procurelens.plans.award_model import award_outcome_model as score_award_outcomes
 from procurelens.plans.refresh import refresh_snapshots
 from procurelens.plans import requisitions as pr_plans
 from procurelens.plans import scorecard as sc
@@ -531,3 +532,9 @@ def approx_top_spend_suppliers(spark: SparkSession, root: str) -> DataFrame:
     grand = facts.agg(F.coalesce(F.sum(spend_plans.AMOUNT), F.lit(0)).alias("grand_total"))
     top = large_suppliers(totals, spend_plans.KEY, "_total", grand)
     return top.select(spend_plans.KEY, F.col("_total").cast("double").alias("total_spend"))
+
+
+# Models ----------------------------------------------------------------------------------
+
+def award_outcome_model(spark: SparkSession, root: str) -> DataFrame:
+    return score_award_outcomes(_curate_sourcing(_Tables(spark, root)))
