@@ -51,8 +51,11 @@ def pareto_cut(weights: DataFrame, key: str, weight: str = "weight",
     """
     scale = 10 ** digits
     limit = int(round(threshold * scale))
-    counted = weights if null_in_total else weights.where(F.col(key).isNotNull())
-    grand = counted.agg(F.coalesce(F.sum(weight), F.lit(0)).alias(_GRAND))
+    named = F.col(key).isNotNull()
+    # Conditional sums and a late NULL-key filter keep every use of ``weights`` on the
+    # same plan, so the weights are aggregated once and the shuffle is reused.
+    counted = F.col(weight) if null_in_total else F.when(named, F.col(weight))
+    grand = weights.agg(F.coalesce(F.sum(counted), F.lit(0)).alias(_GRAND))
 
     units = F.col(_UNITS)
     sign = F.signum(F.col(_GRAND).cast("double")).cast("long")
@@ -61,9 +64,8 @@ def pareto_cut(weights: DataFrame, key: str, weight: str = "weight",
                .when(units * sign > 0, F.lit(_FRONT) - magnitude)
                .when(units == 0, F.lit(_ZERO))
                .otherwise(F.lit(_BACK) + magnitude))
-    rows = (weights.where(F.col(key).isNotNull())
-            .crossJoin(F.broadcast(grand))
-            .withColumn(_UNITS, share_units(F.col(weight), F.col(_GRAND), digits))
+    rows = (weights.crossJoin(F.broadcast(grand))
+            .withColumn(_UNITS, F.when(named, share_units(F.col(weight), F.col(_GRAND), digits)))
             .withColumn(_BUCKET, bucket.cast("int"))
             .drop(_GRAND))
 
@@ -83,6 +85,8 @@ def pareto_cut(weights: DataFrame, key: str, weight: str = "weight",
                  .orderBy(F.col(weight).desc(), F.col(key).asc())
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = F.col("_offset") + F.sum(_UNITS).over(in_bucket)
+    # The NULL key is dropped after the window, where the filter cannot travel down
+    # into the weights and split them into two aggregations.
     return (rows.withColumn("_spread", spread)
             .join(F.broadcast(offsets), _BUCKET, "left")
             .select(
@@ -90,7 +94,8 @@ def pareto_cut(weights: DataFrame, key: str, weight: str = "weight",
                 weight,
                 (units / F.lit(float(scale))).alias("share"),
                 (running / F.lit(float(scale))).alias("running_share"),
-                F.coalesce((units > 0) & (running <= F.lit(limit)), F.lit(False)).alias("kept")))
+                F.coalesce((units > 0) & (running <= F.lit(limit)), F.lit(False)).alias("kept"))
+            .where(named))
 
 
 def keep_top(facts: DataFrame, cut: DataFrame, key: str, share_name: str | None = None) -> DataFrame:
