@@ -135,9 +135,12 @@ def _project_count(rows: Column, known_project: Column) -> Column:
     return F.when(F.sum(rows) > 0, count).cast("long")
 
 
-def sourcing_blocks(facts: DataFrame) -> DataFrame:
-    """All per-grain sourcing metrics: totals, ratios, cohort counts, ratios and outliers."""
-    per_project = sourcing_per_project(facts)
+def sourcing_blocks(facts: DataFrame, per_project: DataFrame | None = None) -> DataFrame:
+    """All per-grain sourcing metrics: totals, ratios, cohort counts, ratios and outliers.
+
+    ``per_project`` may pass in ``sourcing_per_project(facts)`` when it is shared.
+    """
+    per_project = per_project if per_project is not None else sourcing_per_project(facts)
     known = F.col("ProjectID").isNotNull()
     aggs = [
         F.count("ProjectID").alias("Number_of_projects_S2C"),
@@ -183,14 +186,15 @@ SOURCING_TOTAL_COLUMNS = [
     "Average_Spend_Per_Project_S2C", "Average_Addressable_Spend_Per_Project_S2C"]
 
 
-def award_invite_rate(facts: DataFrame) -> DataFrame:
+def award_invite_rate(facts: DataFrame, per_project: DataFrame | None = None) -> DataFrame:
     """Awarded over invited distinct projects per supplier and subcategory.
 
     Only (supplier, subcategory) pairs with an award appear. The invited count is NULL
     when there is none, and the rate may exceed 1. Built on the per-project rows of
     ``sourcing_per_project``, so it shares that shuffle with the other sourcing blocks.
     """
-    per_project = (sourcing_per_project(facts).where(F.col("ProjectID").isNotNull())
+    per_project = per_project if per_project is not None else sourcing_per_project(facts)
+    per_project = (per_project.where(F.col("ProjectID").isNotNull())
                    .groupBy("Supplier_Name_Normalized", "Subcategory", "ProjectID")
                    .agg(F.max("_awarded").alias("_aw"), F.max("_invited").alias("_inv")))
     pairs = (per_project.groupBy("Supplier_Name_Normalized", "Subcategory")

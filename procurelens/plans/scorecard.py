@@ -24,6 +24,7 @@ from procurelens.operators.metrics import (
     pr_block,
     sourcing_blocks,
     sourcing_facts,
+    sourcing_per_project,
     spend_block,
 )
 
@@ -124,7 +125,8 @@ def supplier_scorecard(spend: DataFrame, s2c: DataFrame, po: DataFrame, pr: Data
                 .withColumn("_label", label_blank(F.col(NAME)))
                 .where(invalid_name_reason(F.col("_label")).isNull()))
     facts = sourcing_facts(s2c)
-    sourcing = sourcing_blocks(facts)
+    per_project = sourcing_per_project(facts)
+    sourcing = sourcing_blocks(facts, per_project)
     name_flags = normalized_flags(spine, aliases).join(presence_flags(spine, lists, aliases), NAME)
 
     joined = (labelled
@@ -132,7 +134,7 @@ def supplier_scorecard(spend: DataFrame, s2c: DataFrame, po: DataFrame, pr: Data
               .join(sourcing, GRAIN, "left")
               .join(po_block(po), GRAIN, "left")
               .join(pr_block(pr), GRAIN, "left")
-              .join(award_invite_rate(facts), [NAME, "Subcategory"], "left")
+              .join(award_invite_rate(facts, per_project), [NAME, "Subcategory"], "left")
               .join(name_flags, NAME, "left"))
     derived = {
         "is_Outlier": F.coalesce(F.col("_savings_outlier"), F.lit(False)),
