@@ -46,3 +46,9 @@ def ordered_sample(df: DataFrame, first: str, n: int) -> DataFrame:
     """The first ``n`` rows ordered by ``first`` then every other column, NULLs last."""
     keys = [F.col(first).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in df.columns if c != first]
     return df.orderBy(*keys).limit(n)
+
+
+def sort_rows(df: DataFrame, key: str, descending: bool = False) -> DataFrame:
+    """Rows ordered by one column, NULLs last; a range-partitioned global sort."""
+    c = F.col(key)
+    return df.orderBy(c.desc_nulls_last() if descending else c.asc_nulls_last())

@@ -48,8 +48,20 @@ def join_project_suppliers(detail: DataFrame, summary: DataFrame, contacts: Data
         "Supplier_Name", *DETAIL_COLUMNS, *CONTACT_COLUMNS)
 
 
+def join_projects(summary: DataFrame, detail: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Project summary rows with their supplier rows and contacts, driven from the summary.
+
+    Projects without suppliers or contacts keep one row with NULLs on that side.
+    """
+    suppliers = detail.withColumnRenamed("ProjectID", "_d_pid")
+    people = contacts.withColumnRenamed("ProjectID", "_c_pid")
+    return (summary.join(suppliers, F.col("ProjectID") == project_id_text(F.col("_d_pid")), "left")
+            .join(people, F.col("ProjectID") == project_id_text(F.col("_c_pid")), "left")
+            .drop("_d_pid", "_c_pid"))
+
+
 def supplier_coverage(summary: DataFrame, detail: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Rows each raw supplier name contributes to the summary-driven project join.
+    """Rows each raw supplier name contributes to ``join_projects``.
 
     The joined rows are never built: a supplier row matching ``n`` summary rows of a
     project with ``k`` contacts contributes ``n * max(k, 1)`` rows.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from procurelens.plans import purchase_orders, requisitions, scorecard, sourcing, spend
 from procurelens.sources.snapshots import read_snapshot, write_snapshot
-from procurelens.sources.tables import INPUT_SCHEMAS, read_table
+from procurelens.sources.tables import INPUT_SCHEMAS, OUTPUT_SCHEMAS, conform, read_table
 
 TARGETS = ["spend", "po", "pr", "s2c", "scorecard"]
 
@@ -30,7 +30,7 @@ def refresh_snapshots(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
     base = out_dir.rstrip("/")
     written = {}
     for target, df in curated.items():
-        write_snapshot(df, f"{base}/{target}")
+        write_snapshot(conform(df, OUTPUT_SCHEMAS[target]), f"{base}/{target}")
         written[target] = read_snapshot(spark, f"{base}/{target}")
     card = scorecard.supplier_scorecard(written["spend"], written["s2c"], written["po"], written["pr"],
                                         t["org_aliases"], t["supplier_lists"])

@@ -12,8 +12,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DecimalType,
+    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -69,6 +71,43 @@ INPUT_SCHEMAS: dict[str, StructType] = {
 }
 
 
+DBL = DoubleType()
+BOOL = BooleanType()
+DIMS5 = (("Practice", S), ("Category", S), ("Subcategory", S), ("Region", S), ("Country", S))
+
+# Declared schemas of the written tables, in column order.
+OUTPUT_SCHEMAS: dict[str, StructType] = {
+    "spend": _schema(
+        ("Client_ID", S), ("Supplier_Name_Normalized", S), ("Spend", DBL), ("Region", S), ("Country", S),
+        ("Practice", S), ("Category", S), ("Subcategory", S), ("Spend_Percentage", DBL)),
+    "po": _schema(
+        ("ClientID", L), ("PO_Number", S), ("Supplier_Name_Original", S), ("Supplier_Name_Normalized", S),
+        ("Region", S), ("Country", S), ("PO_CREATED_DATE", TS), ("LINE_CURRENCY", S), ("Value_PO", DBL),
+        ("Value_PO_converted", DBL), ("rate_multiplier", DBL), ("effective_at", TS), ("PO_Date", TS),
+        ("PO_Count_Percentage", DBL), ("Practice", S), ("Category", S), ("Subcategory", S)),
+    "pr": _schema(
+        ("ClientID", S), ("PR_Number", S), ("Supplier_Name_Original", S), ("Supplier_Name_Normalized", S),
+        ("Region", S), ("Country", S), ("Value_PR_USD", DBL), ("PR_Completion_Date", TS),
+        ("PR_Count_Percentage", DBL), ("Practice", S), ("Category", S), ("Subcategory", S)),
+    "s2c": _schema(
+        ("ProjectID", S), ("ClientID", S), ("Project_status", S), ("Project_type", S), ("Region", S),
+        ("Country", S), ("Practice", S), ("Category", S), ("Sub_Category", S),
+        ("Total_Spend_Project_USD", MONEY), ("Addressable_Spend_USD", MONEY), ("Supplier_Name", S),
+        ("Incumbent_status", L), ("Preferred_status", L), ("RFP_Invite_status", L), ("Invited_Reason", S),
+        ("Participated_status", L), ("Participated_Reason", S), ("Award_status", L), ("Award_Reason", S),
+        ("Total_awarded_spend_USD", MONEY), ("Project_savings_USD", MONEY), ("Supplier_Contact_Name", S),
+        ("Supplier_Contact_Email", S), ("Supplier_Contact_Phone", S), ("Supplier_Contact_Location", S)),
+}
+
+
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """Select the fields of ``schema`` in order, cast to their declared types."""
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"result lacks declared columns: {', '.join(missing)}")
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under the tables folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -116,3 +155,4 @@ def stream_table(spark: SparkSession, root: str, name: str,
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
+

@@ -39,3 +39,24 @@ def test_refresh_twice_shows_one_copy_per_table(spark, scratch):
     assert first == second
     assert first["spend"] == queries.curate_spend(spark, root).count()
     assert read_snapshot(spark, os.path.join(scratch, "po")).count() == first["po"]
+
+
+def test_conform_casts_and_orders(spark):
+    from pyspark.sql.types import StructType, StructField, DoubleType, StringType
+    from procurelens.sources.tables import conform
+    schema = StructType([StructField("b", DoubleType()), StructField("a", StringType())])
+    out = conform(spark.createDataFrame([(1, 2)], "a int, b int"), schema)
+    assert out.schema == schema and out.first() == (2.0, "1")
+    with pytest.raises(ValueError):
+        conform(spark.createDataFrame([(1,)], "a int"), schema)
+
+
+def test_summary_driven_join_counts_match_coverage(spark):
+    from procurelens.operators.sourcing import join_projects, supplier_coverage
+    root = tables_dir("odd")
+    summary, detail, contacts = (read_table(spark, root, n) for n in
+                                 ["sourcing_projects", "sourcing_suppliers", "sourcing_contacts"])
+    joined = (join_projects(summary, detail, contacts).where("ORIG_Supplier_Name IS NOT NULL")
+              .groupBy("ORIG_Supplier_Name").count().collect())
+    coverage = {r[0]: r[1] for r in supplier_coverage(summary, detail, contacts).collect()}
+    assert {r[0]: r[1] for r in joined} == coverage
