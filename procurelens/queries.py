@@ -28,6 +28,7 @@ from procurelens.operators.metrics import (
 from procurelens.operators.metrics import award_invite_rate as award_rate_block
 from procurelens.operators.rows import blank_name_counts, profile
 from procurelens.operators.sketches import approx_distinct, large_suppliers
+from procurelens.plans import insights
 from procurelens.plans import purchase_orders as po_plans
 from procurelens.plans.award_model import award_outcome_model as score_award_outcomes
 from procurelens.plans.refresh import refresh_snapshots
@@ -538,3 +539,18 @@ def approx_top_spend_suppliers(spark: SparkSession, root: str) -> DataFrame:
 
 def award_outcome_model(spark: SparkSession, root: str) -> DataFrame:
     return score_award_outcomes(_curate_sourcing(_Tables(spark, root)))
+
+
+# Analyst views ---------------------------------------------------------------------------
+
+def spend_by_client_supplier(spark: SparkSession, root: str) -> DataFrame:
+    return insights.spend_by_client_supplier(_Tables(spark, root)["invoice_spend"])
+
+
+def po_fx_exposure_by_month(spark: SparkSession, root: str) -> DataFrame:
+    t = _Tables(spark, root)
+    return insights.fx_exposure_by_month(t["po_lines"], t["fx_rates"])
+
+
+def supplier_category_breadth(spark: SparkSession, root: str) -> DataFrame:
+    return insights.supplier_breadth(_supplier_spine(_Tables(spark, root)))
