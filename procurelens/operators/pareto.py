@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from procurelens.functions.amounts import share_units
 
-_GRAND = "_grand_total"
+_GRAND = "_grand_total"  # the grand total, a scalar subquery evaluated once
 _UNITS = "_units"
 _BUCKET = "_bucket"
 
@@ -55,7 +55,7 @@ def pareto_cut(weights: DataFrame, key: str, weight: str = "weight",
     # Conditional sums and a late NULL-key filter keep every use of ``weights`` on the
     # same plan, so the weights are aggregated once and the shuffle is reused.
     counted = F.col(weight) if null_in_total else F.when(named, F.col(weight))
-    grand = weights.agg(F.coalesce(F.sum(counted), F.lit(0)).alias(_GRAND))
+    grand = weights.agg(F.coalesce(F.sum(counted), F.lit(0))).scalar()
 
     units = F.col(_UNITS)
     sign = F.signum(F.col(_GRAND).cast("double")).cast("long")
@@ -64,7 +64,7 @@ def pareto_cut(weights: DataFrame, key: str, weight: str = "weight",
                .when(units * sign > 0, F.lit(_FRONT) - magnitude)
                .when(units == 0, F.lit(_ZERO))
                .otherwise(F.lit(_BACK) + magnitude))
-    rows = (weights.crossJoin(F.broadcast(grand))
+    rows = (weights.withColumn(_GRAND, grand)
             .withColumn(_UNITS, F.when(named, share_units(F.col(weight), F.col(_GRAND), digits)))
             .withColumn(_BUCKET, bucket.cast("int"))
             .drop(_GRAND))

@@ -27,10 +27,9 @@ def large_suppliers(totals: DataFrame, key: str, total: str, grand_total: DataFr
     """Suppliers whose total is at least ``share`` of a positive grand total.
 
     ``totals`` has one row per supplier (a map-side combined aggregate, so it is built
-    without shuffling the facts); ``grand_total`` is one row with ``grand_total``. The
+    without shuffling the facts); ``grand_total`` is one row with ``grand_total``, read
+    as a scalar subquery. The
     default cut sits between the 1% that must be listed and the 0.5% that must not.
     """
-    g = F.col("grand_total")
-    return (totals.crossJoin(F.broadcast(grand_total))
-            .where((g > 0) & (F.col(total) >= g * F.lit(share)))
-            .select(key, total))
+    g = grand_total.select("grand_total").scalar()
+    return totals.where((g > 0) & (F.col(total) >= g * F.lit(share))).select(key, total)

@@ -19,7 +19,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FLAGS = ["Incumbent_status", "Preferred_status", "RFP_Invite_status", "Participated_status"]
@@ -35,15 +35,19 @@ def award_examples(curated: DataFrame) -> DataFrame:
                   F.max("Addressable_Spend_USD").alias("_addressable"),
                   F.max("Total_Spend_Project_USD").alias("_spend"),
                   F.first("Project_type", ignorenulls=True).alias("Project_type")))
-    per_project = Window.partitionBy("ProjectID")
-    per_supplier = Window.partitionBy("Supplier_Name")
+    # Counts per project and per supplier are aggregated and joined back rather than
+    # computed as windows, so a supplier in a large share of projects is combined
+    # map-side instead of gathered on one task.
+    competitors = pairs.groupBy("ProjectID").agg(F.count(F.lit(1)).alias("_competitors"))
+    supplier_projects = pairs.groupBy("Supplier_Name").agg(F.count(F.lit(1)).alias("_projects"))
+    pairs = pairs.join(competitors, "ProjectID").join(supplier_projects, "Supplier_Name")
     features = {f"{c}_known": F.col(c).isNotNull().cast("double") for c in FLAGS}
     features.update({f"{c}_value": F.coalesce(F.col(c), F.lit(0)).cast("double") for c in FLAGS})
     features.update({
         "log_addressable": F.log1p(F.greatest(F.coalesce(F.col("_addressable").cast("double"), F.lit(0.0)), F.lit(0.0))),
         "log_spend": F.log1p(F.greatest(F.coalesce(F.col("_spend").cast("double"), F.lit(0.0)), F.lit(0.0))),
-        "log_competitors": F.log1p(F.count(F.lit(1)).over(per_project).cast("double")),
-        "log_supplier_projects": F.log1p(F.count(F.lit(1)).over(per_supplier).cast("double")),
+        "log_competitors": F.log1p(F.col("_competitors").cast("double")),
+        "log_supplier_projects": F.log1p(F.col("_projects").cast("double")),
         "Project_type": F.coalesce(F.col("Project_type"), F.lit("unknown")),
         "is_holdout": F.pmod(F.xxhash64("ProjectID"), F.lit(100)) < HOLDOUT_PERCENT,
         "label": F.col("Award_status").cast("double"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -18,17 +18,17 @@ def spend_by_client_supplier(invoices: DataFrame) -> DataFrame:
     """Qualified spend per client and supplier with the supplier's share of the client's spend.
 
     The share is a fraction of the client's total over all its named suppliers, NULL when
-    that total is 0. Per-pair totals are aggregated first; the per-client total is a window
-    over those pairs, so a large client never gathers its invoices on one task.
+    that total is 0. Per-pair and per-client totals are both map-side combined aggregates
+    joined on the client, so a large client never gathers its invoices on one task.
     """
     facts = qualified_with_amount(invoices).where(F.col(KEY).isNotNull())
     pairs = facts.groupBy("Client_ID", KEY).agg(
         F.count(F.lit(1)).alias("invoices"),
         F.coalesce(F.sum(AMOUNT), F.lit(0)).alias("_spend"))
-    client_total = F.sum("_spend").over(Window.partitionBy("Client_ID"))
-    return pairs.select(
+    clients = pairs.groupBy("Client_ID").agg(F.sum("_spend").alias("_client_total"))
+    return pairs.join(clients, "Client_ID").select(
         "Client_ID", KEY, "invoices", F.col("_spend").cast("double").alias("spend"),
-        F.try_divide(F.col("_spend").cast("double"), client_total.cast("double")).alias("share_of_client"))
+        F.try_divide(F.col("_spend").cast("double"), F.col("_client_total").cast("double")).alias("share_of_client"))
 
 
 def fx_exposure_by_month(po: DataFrame, rates: DataFrame) -> DataFrame:
