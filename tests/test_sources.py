@@ -60,3 +60,21 @@ def test_summary_driven_join_counts_match_coverage(spark):
               .groupBy("ORIG_Supplier_Name").count().collect())
     coverage = {r[0]: r[1] for r in supplier_coverage(summary, detail, contacts).collect()}
     assert {r[0]: r[1] for r in joined} == coverage
+
+
+def test_refresh_checks_every_input_before_writing(spark, scratch):
+    import pyarrow.parquet as pq
+    from procurelens.plans.refresh import refresh_snapshots
+    from procurelens.sources.tables import table_path
+    root = tables_dir("sf0.001")
+    broken = os.path.join(scratch, "tables")
+    os.makedirs(broken)
+    for name in INPUT_SCHEMAS:
+        table = pq.read_table(table_path(root, name))
+        if name == "supplier_lists":
+            table = table.drop_columns(["Country"])   # the last table read lacks a column
+        pq.write_table(table, table_path(broken, name))
+    out = os.path.join(scratch, "out")
+    with pytest.raises(ValueError, match="supplier_lists: missing column Country"):
+        refresh_snapshots(spark, broken, out)
+    assert not os.path.exists(out)
