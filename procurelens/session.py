@@ -17,6 +17,10 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The jobs build plans of hundreds of operators; recording the Python call site of
+    # every DataFrame call (only used to annotate error messages) doubles the cost of
+    # building them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state (seen PO lines, per-supplier totals) lives in RocksDB on local
     # disk with checkpointed changes, so it can outgrow executor memory.
     "spark.sql.streaming.stateStore.providerClass":
