@@ -34,7 +34,7 @@ def award_examples(curated: DataFrame) -> DataFrame:
                   F.max("Award_status").alias("Award_status"),
                   F.max("Addressable_Spend_USD").alias("_addressable"),
                   F.max("Total_Spend_Project_USD").alias("_spend"),
-                  F.first("Project_type", ignorenulls=True).alias("Project_type")))
+                  F.max("Project_type").alias("Project_type")))
     # Counts per project and per supplier are aggregated and joined back rather than
     # computed as windows, so a supplier in a large share of projects is combined
     # map-side instead of gathered on one task.

@@ -129,13 +129,17 @@ def supplier_scorecard(spend: DataFrame, s2c: DataFrame, po: DataFrame, pr: Data
     sourcing = sourcing_blocks(facts, per_project)
     name_flags = normalized_flags(spine, aliases).join(presence_flags(spine, lists, aliases), NAME)
 
-    joined = (labelled
+    # Name-level and (supplier, subcategory)-level columns join the narrow spine first,
+    # so only the spine is repartitioned for them; the grain blocks then join on the
+    # grain, which their aggregations are already partitioned by.
+    keyed = (labelled
+             .join(award_invite_rate(facts, per_project), [NAME, "Subcategory"], "left")
+             .join(name_flags, NAME, "left"))
+    joined = (keyed
               .join(spend_block(spend), GRAIN, "left")
               .join(sourcing, GRAIN, "left")
               .join(po_block(po), GRAIN, "left")
-              .join(pr_block(pr), GRAIN, "left")
-              .join(award_invite_rate(facts, per_project), [NAME, "Subcategory"], "left")
-              .join(name_flags, NAME, "left"))
+              .join(pr_block(pr), GRAIN, "left"))
     derived = {
         "is_Outlier": F.coalesce(F.col("_savings_outlier"), F.lit(False)),
         "Cumulative_Spend": _cumulative(),
