@@ -38,7 +38,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(_query_names()))
+        for name in _query_names():
+            doc = (getattr(queries, name).__doc__ or "").strip().splitlines()
+            print(f"{name:36s} {doc[0] if doc else ''}")
         return
     spark = build_session(master=args.master)
     if args.command == "refresh":

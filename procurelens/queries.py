@@ -327,165 +327,218 @@ def _refresh_all_snapshots(t: _Tables) -> DataFrame:
 # Public queries: each reads its tables once -------------------------------------
 
 def qualified_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices passing all four quality flags, in standard spend columns with the parsed amount."""
     return _qualified_spend(_Tables(spark, root))
 
 def unparseable_spend_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice rows whose amount text is present but not a plain number, for correction at the source."""
     return _unparseable_spend_amounts(_Tables(spark, root))
 
 def spend_supplier_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Qualified invoice rows, parsed rows and total parsed spend per supplier name."""
     return _spend_supplier_totals(_Tables(spark, root))
 
 def spend_pareto_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Each supplier's share and running share of qualified spend and whether it is in the top 90%."""
     return _spend_pareto_suppliers(_Tables(spark, root))
 
 def curate_spend(spark: SparkSession, root: str) -> DataFrame:
+    """The curated spend table: qualified invoices of the top-90% suppliers with their share."""
     return _curate_spend(_Tables(spark, root))
 
 def coarse_spend_cut(spark: SparkSession, root: str) -> DataFrame:
+    """Qualified invoices of the top-90% suppliers when shares are rounded to whole percent."""
     return _coarse_spend_cut(_Tables(spark, root))
 
 def convert_po_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every PO line with its month-end as-of exchange rate and USD value."""
     return _convert_po_values(_Tables(spark, root))
 
 def latest_rates(spark: SparkSession, root: str) -> DataFrame:
+    """The newest exchange rate of each currency, used for lines without a creation date."""
     return _latest_rates(_Tables(spark, root))
 
 def rate_validity_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Exchange rates as non-overlapping validity intervals per currency."""
     return _rate_validity_intervals(_Tables(spark, root))
 
 def po_rate_asof(spark: SparkSession, root: str) -> DataFrame:
+    """The rate chosen for each currency and month-end cutoff that foreign PO lines need."""
     return _po_rate_asof(_Tables(spark, root))
 
 def po_fx_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per line currency: converted, zero-valued and unconverted lines with original and USD totals."""
     return _po_fx_summary(_Tables(spark, root))
 
 def po_usd_by_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """PO count, line count and USD value per canonical supplier over all PO lines."""
     return _po_usd_by_supplier(_Tables(spark, root))
 
 def po_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """PO lines delivered more than once, with the number of copies."""
     return _po_duplicate_rows(_Tables(spark, root))
 
 def po_rates_after_order(spark: SparkSession, root: str) -> DataFrame:
+    """Per currency, dated lines valued with a rate that took effect after the order date."""
     return _po_rates_after_order(_Tables(spark, root))
 
 def po_pareto_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw supplier name's share and running share of PO rows and whether it is in the top 90%."""
     return _po_pareto_suppliers(_Tables(spark, root))
 
 def curate_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The curated PO table: lines of the top-90% suppliers with canonical names and USD values."""
     return _curate_purchase_orders(_Tables(spark, root))
 
 def po_metrics_by_grain(spark: SparkSession, root: str) -> DataFrame:
+    """The scorecard's PO block: distinct POs and clients and total value per grain."""
     return _po_metrics_by_grain(_Tables(spark, root))
 
 def stacked_requisitions(spark: SparkSession, root: str) -> DataFrame:
+    """Requisition headers and lines stacked by column name."""
     return _stacked_requisitions(_Tables(spark, root))
 
 def pr_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Stacked requisition rows delivered more than once, with the number of copies."""
     return _pr_duplicate_rows(_Tables(spark, root))
 
 def pr_pareto_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw supplier name's share and running share of requisition rows."""
     return _pr_pareto_suppliers(_Tables(spark, root))
 
 def curate_requisitions(spark: SparkSession, root: str) -> DataFrame:
+    """The curated PR table: stacked rows of the top-90% suppliers with canonical names."""
     return _curate_requisitions(_Tables(spark, root))
 
 def pr_metrics_by_grain(spark: SparkSession, root: str) -> DataFrame:
+    """The scorecard's PR block: distinct requisitions and clients and total value per grain."""
     return _pr_metrics_by_grain(_Tables(spark, root))
 
 def pr_header_sample(spark: SparkSession, root: str) -> DataFrame:
+    """The first 100 requisition headers in a fixed order, for inspection."""
     return _pr_header_sample(_Tables(spark, root))
 
 def requisition_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Requisition count per supplier name, listed once per vendor id the name carries."""
     return _requisition_leaderboard(_Tables(spark, root))
 
 def curate_sourcing(spark: SparkSession, root: str) -> DataFrame:
+    """The curated sourcing table: project supplier rows with project summary, contacts and names."""
     return _curate_sourcing(_Tables(spark, root))
 
 def sourcing_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Rows each supplier contributes to the summary-driven project, supplier and contact join."""
     return _sourcing_coverage(_Tables(spark, root))
 
 def multi_geo_projects(spark: SparkSession, root: str) -> DataFrame:
+    """Projects listing several regions or countries, with the labels the curated table uses."""
     return _multi_geo_projects(_Tables(spark, root))
 
 def sourcing_orphan_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier rows of projects missing from the project summary, per project."""
     return _sourcing_orphan_suppliers(_Tables(spark, root))
 
 def contact_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Projects with several contacts and the extra curated rows the contact join adds."""
     return _contact_fanout(_Tables(spark, root))
 
 def sourcing_totals_by_grain(spark: SparkSession, root: str) -> DataFrame:
+    """The scorecard's sourcing totals and ratios per grain."""
     return _sourcing_totals_by_grain(_Tables(spark, root))
 
 def cohort_project_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct projects per grain in the incumbent, award and invitation cohorts."""
     return _cohort_project_counts(_Tables(spark, root))
 
 def cohort_savings_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Savings over addressable spend per grain in the incumbent and award cohorts."""
     return _cohort_savings_ratios(_Tables(spark, root))
 
 def cohort_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Whether savings exceed addressable spend per grain in each savings cohort."""
     return _cohort_outliers(_Tables(spark, root))
 
 def award_invite_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Awarded over invited projects per supplier and subcategory, for suppliers with an award."""
     return _award_invite_rate(_Tables(spark, root))
 
 def clean_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Alias rows with both the variation and the canonical name present."""
     return _clean_aliases(_Tables(spark, root))
 
 def alias_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Name variations mapped to more than one canonical name."""
     return _alias_conflicts(_Tables(spark, root))
 
 def supplier_name_map(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw supplier name with the canonical name or names the alias lookup gives it."""
     return _supplier_name_map(_Tables(spark, root))
 
 def alias_match_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per source, rows whose supplier name the alias table recognizes."""
     return _alias_match_rates(_Tables(spark, root))
 
 def alias_chain_closure(spark: SparkSession, root: str) -> DataFrame:
+    """Alias chains followed to the names that link nowhere further, with hop counts."""
     return _alias_chain_closure(_Tables(spark, root))
 
 def supplier_name_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Connected groups of names linked by alias rows, labelled by their smallest name."""
     return _supplier_name_clusters(_Tables(spark, root))
 
 def blank_supplier_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per source table, rows whose supplier name is NULL, empty, blank or padded."""
     return _blank_supplier_rows(_Tables(spark, root))
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Row and column counts of every input table."""
     return _table_profile(_Tables(spark, root))
 
 def supplier_spine(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct normalized suppliers with their dimensions from the four supplier lists."""
     return _supplier_spine(_Tables(spark, root))
 
 def normalized_name_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each spine supplier name is a canonical alias name."""
     return _normalized_name_flags(_Tables(spark, root))
 
 def source_presence_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Which supplier lists (sourcing, spend, PO, PR) mention each spine supplier."""
     return _source_presence_flags(_Tables(spark, root))
 
 def invalid_supplier_names(spark: SparkSession, root: str) -> DataFrame:
+    """Spine names the scorecard's name filter drops, with the reason."""
     return _invalid_supplier_names(_Tables(spark, root))
 
 def spend_metrics_by_grain(spark: SparkSession, root: str) -> DataFrame:
+    """The scorecard's spend block: spend, clients, invoices and spend per client per grain."""
     return _spend_metrics_by_grain(_Tables(spark, root))
 
 def award_rate_by_grain(spark: SparkSession, root: str) -> DataFrame:
+    """The award-to-invitation rate placed on every spine row."""
     return _award_rate_by_grain(_Tables(spark, root))
 
 def supplier_cumulative_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Spend, sourcing, PO and PR totals added up per spine row."""
     return _supplier_cumulative_spend(_Tables(spark, root))
 
 def savings_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Whether total savings exceed total addressable spend per spine row."""
     return _savings_outlier_flags(_Tables(spark, root))
 
 def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """The 55-column supplier scorecard built from the four curated tables."""
     return _supplier_scorecard(_Tables(spark, root))
 
 def refresh_all_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the four curated tables and the scorecard; rows written per table."""
     return _refresh_all_snapshots(_Tables(spark, root))
 
 
 # Streams: each runs its streaming job over the whole table, then reads the sink ------------
 
 def stream_convert_po_values(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed PO lines valued in USD, run to completion into a sink table."""
     t, base = _Tables(spark, root), run_folder(spark, "stream-convert-po")
     query = start_po_conversion(stream_table(spark, root, "po_lines"), t["fx_rates"],
                                 f"{base}/sink", f"{base}/checkpoint")
@@ -494,6 +547,7 @@ def stream_convert_po_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedupe_po_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed PO lines passed once each, however late a copy arrives."""
     base = run_folder(spark, "stream-dedupe-po")
     query = start_dedupe_po_lines(stream_table(spark, root, "po_lines"), f"{base}/sink", f"{base}/checkpoint")
     query.awaitTermination()
@@ -501,6 +555,7 @@ def stream_dedupe_po_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_spend_supplier_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per-supplier qualified spend totals kept up to date from a stream of invoices."""
     base = run_folder(spark, "stream-spend-totals")
     query = start_spend_totals(stream_table(spark, root, "invoice_spend"), f"{base}/totals", f"{base}/checkpoint")
     query.awaitTermination()
@@ -508,6 +563,7 @@ def stream_spend_supplier_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_curate_sourcing(spark: SparkSession, root: str) -> DataFrame:
+    """Curated sourcing rows built as project supplier records stream in."""
     t, base = _Tables(spark, root), run_folder(spark, "stream-curate-sourcing")
     query = start_curate_sourcing(stream_table(spark, root, "sourcing_suppliers"), t["sourcing_projects"],
                                   t["sourcing_contacts"], t["org_aliases"], f"{base}/sink", f"{base}/checkpoint")
@@ -518,15 +574,18 @@ def stream_curate_sourcing(spark: SparkSession, root: str) -> DataFrame:
 # Approximate aggregates ------------------------------------------------------------------
 
 def approx_distinct_clients_by_grain(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based estimate of distinct spend clients per grain."""
     spend = fill_dimensions(_curate_spend(_Tables(spark, root)))
     return approx_distinct(spend, GRAIN, "Client_ID", "clients_estimate")
 
 
 def approx_distinct_projects_by_grain(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based estimate of distinct sourcing projects per grain."""
     return approx_distinct(_sourcing_facts(_Tables(spark, root)), GRAIN, "ProjectID", "projects_estimate")
 
 
 def approx_top_spend_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Suppliers holding a large share of qualified spend, with their totals."""
     facts = spend_plans.qualified_with_amount(_Tables(spark, root)["invoice_spend"])
     totals = (facts.where(F.col(spend_plans.KEY).isNotNull()).groupBy(spend_plans.KEY)
               .agg(F.coalesce(F.sum(spend_plans.AMOUNT), F.lit(0)).alias("_total")))
@@ -538,19 +597,23 @@ def approx_top_spend_suppliers(spark: SparkSession, root: str) -> DataFrame:
 # Models ----------------------------------------------------------------------------------
 
 def award_outcome_model(spark: SparkSession, root: str) -> DataFrame:
+    """A logistic-regression award model scoring every supplier of every project."""
     return score_award_outcomes(_curate_sourcing(_Tables(spark, root)))
 
 
 # Analyst views ---------------------------------------------------------------------------
 
 def spend_by_client_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Qualified spend per client and supplier with the supplier's share of the client's spend."""
     return insights.spend_by_client_supplier(_Tables(spark, root)["invoice_spend"])
 
 
 def po_fx_exposure_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Foreign-currency PO lines per currency and month with USD value and unrated lines."""
     t = _Tables(spark, root)
     return insights.fx_exposure_by_month(t["po_lines"], t["fx_rates"])
 
 
 def supplier_category_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier, how many practices, categories, subcategories, regions and countries it spans."""
     return insights.supplier_breadth(_supplier_spine(_Tables(spark, root)))
