@@ -8,6 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from procurelens.functions.dates import month_start
 from procurelens.functions.text import DIMS
+from procurelens.operators.aliases import clean_aliases, normalize_names
 from procurelens.operators.currency import convert_currency
 from procurelens.plans.spend import AMOUNT, KEY, qualified_with_amount
 
@@ -54,3 +55,40 @@ def supplier_breadth(spine: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("grain_rows"),
         *[F.count_distinct(F.when(F.col(d) != "UNAVAILABLE", F.col(d))).alias(f"{d.lower()}_count")
           for d in DIMS])
+
+
+def _tagged_names(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    parts = [df.select(F.col(column).alias("raw_name"), F.lit(tag).alias("source"))
+             for tag, (df, column) in sources.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def alias_coverage_gaps(sources: dict[str, tuple[DataFrame, str]], aliases: DataFrame) -> DataFrame:
+    """Raw supplier names the alias table does not recognize, with their rows per source.
+
+    ``sources`` maps a source tag to a table and its raw-name column. Rows are counted per
+    (name, source) map-side before the unmatched names are kept, so a name with a large
+    share of the rows is never gathered on one task.
+    """
+    tags = list(sources)
+    counts = (_tagged_names(sources).where(F.col("raw_name").isNotNull())
+              .groupBy("raw_name").agg(*[F.count_if(F.col("source") == t).alias(f"{t}_rows") for t in tags]))
+    known = clean_aliases(aliases).select(F.col("ORG_NAME_VARIATION").alias("raw_name")).distinct()
+    total = sum((F.col(f"{t}_rows") for t in tags), F.lit(0))
+    return counts.join(known, "raw_name", "left_anti").withColumn("total_rows", total.cast("long"))
+
+
+def supplier_source_funnel(sources: dict[str, tuple[DataFrame, str]], aliases: DataFrame) -> DataFrame:
+    """Rows per canonical supplier in each source, side by side.
+
+    Raw names are mapped through the alias lookup (one row per matching alias row, as
+    every job does), so one supplier can be followed from sourcing to payment.
+    """
+    tags = list(sources)
+    per_name = (_tagged_names(sources).where(F.col("raw_name").isNotNull())
+                .groupBy("raw_name").agg(*[F.count_if(F.col("source") == t).alias(f"{t}_rows") for t in tags]))
+    named = normalize_names(per_name, "raw_name", aliases, "supplier")
+    return named.groupBy("supplier").agg(*[F.sum(f"{t}_rows").alias(f"{t}_rows") for t in tags])

@@ -617,3 +617,22 @@ def po_fx_exposure_by_month(spark: SparkSession, root: str) -> DataFrame:
 def supplier_category_breadth(spark: SparkSession, root: str) -> DataFrame:
     """Per supplier, how many practices, categories, subcategories, regions and countries it spans."""
     return insights.supplier_breadth(_supplier_spine(_Tables(spark, root)))
+
+
+def _name_sources(t: _Tables) -> dict:
+    return {"sourcing": (t["sourcing_suppliers"], "ORIG_Supplier_Name"),
+            "po": (t["po_lines"], "Supplier_Name_Original"),
+            "pr": (pr_plans.stacked_requisitions(t["pr_headers"], t["pr_details"]), "Supplier_Name_Original"),
+            "spend": (t["invoice_spend"], "NORMALIZED_SUPPLIER_NAME")}
+
+
+def alias_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Raw supplier names the alias table does not recognize, with their rows per source."""
+    t = _Tables(spark, root)
+    return insights.alias_coverage_gaps(_name_sources(t), t["org_aliases"])
+
+
+def supplier_source_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per canonical supplier in sourcing, PO, requisitions and spend, side by side."""
+    t = _Tables(spark, root)
+    return insights.supplier_source_funnel(_name_sources(t), t["org_aliases"])
