@@ -69,12 +69,14 @@ def pareto_cut(weights: DataFrame, key: str, weight: str = "weight",
             .withColumn(_BUCKET, bucket.cast("int"))
             .drop(_GRAND))
 
-    # Units of every earlier bucket; at most a few hundred rows.
-    earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (rows.where(F.col(_BUCKET).isNotNull())
-               .groupBy(_BUCKET).agg(F.sum(_UNITS).alias("_bucket_units"))
-               .withColumn("_offset", F.coalesce(F.sum("_bucket_units").over(earlier), F.lit(0)))
-               .select(_BUCKET, "_offset"))
+    # Units per bucket, at most 2 x 64 magnitudes plus the zero bucket, gathered into one
+    # small array; each row adds up the buckets before its own.
+    per_bucket = (rows.where(F.col(_BUCKET).isNotNull())
+                  .groupBy(_BUCKET).agg(F.sum(_UNITS).alias("units"))
+                  .agg(F.collect_list(F.struct(F.col(_BUCKET).alias("bucket"), "units")))
+                  .scalar())
+    offset = F.aggregate(F.filter(F.col("_buckets"), lambda b: b["bucket"] < F.col(_BUCKET)),
+                         F.lit(0).cast("long"), lambda acc, b: acc + b["units"])
 
     # Zero-share suppliers add nothing to the running share, so their order does not
     # matter: spreading them over many window partitions keeps a long tail of tiny
@@ -87,8 +89,9 @@ def pareto_cut(weights: DataFrame, key: str, weight: str = "weight",
     running = F.col("_offset") + F.sum(_UNITS).over(in_bucket)
     # The NULL key is dropped after the window, where the filter cannot travel down
     # into the weights and split them into two aggregations.
-    return (rows.withColumn("_spread", spread)
-            .join(F.broadcast(offsets), _BUCKET, "left")
+    return (rows.withColumn("_buckets", per_bucket)
+            .withColumns({"_offset": F.when(F.col(_BUCKET).isNotNull(), offset), "_spread": spread})
+            .drop("_buckets")
             .select(
                 key,
                 weight,
