@@ -54,3 +54,9 @@ def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no complete snapshot under {table}")
     return spark.read.parquet(path)
+
+
+def remove_snapshot(spark: SparkSession, path: str) -> None:
+    """Delete one snapshot folder; callers pass only snapshots they wrote themselves."""
+    fs, jpath, _ = _fs(spark, path)
+    fs.delete(jpath, True)

@@ -10,7 +10,7 @@ from procurelens.operators.currency import PO_COLUMNS
 from procurelens.plans.purchase_orders import convert_po_values
 from procurelens.plans.sourcing import curate_sourcing
 from procurelens.plans.spend import AMOUNT, KEY, qualified_with_amount
-from procurelens.sources.snapshots import write_snapshot
+from procurelens.sources.snapshots import remove_snapshot, write_snapshot
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -43,12 +43,14 @@ def start_dedupe_po_lines(lines: DataFrame, sink: str, checkpoint: str,
 
 
 def start_spend_totals(invoices: DataFrame, table: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, keep: int = 2) -> StreamingQuery:
     """Keep qualified invoice counts and spend per supplier up to date in ``table``.
 
     Per-supplier totals are streaming state. After every micro-batch the full result is
     published as a new snapshot of ``table`` (see ``procurelens.sources.snapshots``), so
-    a batch replayed after a restart publishes the same content again.
+    a batch replayed after a restart publishes the same content again. Of the snapshots
+    this query run wrote, only the newest ``keep`` are kept; earlier runs' snapshots are
+    never touched.
     """
     facts = qualified_with_amount(invoices).where(F.col(KEY).isNotNull())
     totals = facts.groupBy(KEY).agg(
@@ -56,10 +58,15 @@ def start_spend_totals(invoices: DataFrame, table: str, checkpoint: str,
         F.count(AMOUNT).alias("parsed_rows"),
         F.sum(AMOUNT).alias("_total"))
 
+    written: list[str] = []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(batch.select(KEY, "invoice_rows", "parsed_rows",
-                                    F.coalesce(F.col("_total"), F.lit(0)).cast("double").alias("total_spend")),
-                       table)
+        written.append(write_snapshot(
+            batch.select(KEY, "invoice_rows", "parsed_rows",
+                         F.coalesce(F.col("_total"), F.lit(0)).cast("double").alias("total_spend")),
+            table))
+        while len(written) > max(keep, 1):
+            remove_snapshot(batch.sparkSession, written.pop(0))
 
     return (totals.writeStream.outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())

@@ -96,6 +96,9 @@ def test_spend_totals_keep_state_across_restart(spark, scratch):
     expected = supplier_totals(invoices).collect()
     got = read_snapshot(spark, table).collect()
     assert_same_rows([tuple(r) for r in got], [tuple(r) for r in expected])
+    # the first run's snapshots stay; the second run kept only its newest two
+    snapshots = sorted(n for n in os.listdir(table) if n.startswith("snapshot-"))
+    assert len(snapshots) == 4
 
 
 def test_curate_sourcing_stream_matches_batch(spark, scratch):
