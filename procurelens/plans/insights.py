@@ -92,3 +92,36 @@ def supplier_source_funnel(sources: dict[str, tuple[DataFrame, str]], aliases: D
                 .groupBy("raw_name").agg(*[F.count_if(F.col("source") == t).alias(f"{t}_rows") for t in tags]))
     named = normalize_names(per_name, "raw_name", aliases, "supplier")
     return named.groupBy("supplier").agg(*[F.sum(f"{t}_rows").alias(f"{t}_rows") for t in tags])
+
+
+def supplier_price_variance(po: DataFrame, aliases: DataFrame, rates: DataFrame) -> DataFrame:
+    """How differently a supplier's PO lines are valued across clients, per subcategory.
+
+    Over all PO lines with a supplier name, valued in USD and mapped to canonical names
+    (one row per matching alias row). Per (supplier, subcategory, client) the average USD
+    line value; per (supplier, subcategory) the line and client counts, the smallest,
+    largest and average line value, and the highest over the lowest client average (NULL
+    with fewer than two clients or a non-positive lowest average). Subcategory NULL or
+    ``''`` is ``UNAVAILABLE``. Both levels are map-side combined aggregations.
+    """
+    converted = convert_currency(po.where(F.col("Supplier_Name_Original").isNotNull()), rates)
+    named = normalize_names(converted, "Supplier_Name_Original", aliases, "Supplier_Name_Normalized")
+    lines = named.select("Supplier_Name_Normalized",
+                         F.coalesce(F.nullif(F.col("Subcategory"), F.lit("")), F.lit("UNAVAILABLE")).alias("Subcategory"),
+                         "ClientID", F.col("Value_PO_USD").cast(EXACT).alias("_usd"))
+    keys = ["Supplier_Name_Normalized", "Subcategory"]
+    per_client = lines.groupBy(*keys, "ClientID").agg(
+        F.count(F.lit(1)).alias("_lines"), F.count("_usd").alias("_valued"), F.sum("_usd").alias("_total"),
+        F.min("_usd").alias("_min"), F.max("_usd").alias("_max"))
+    client_avg = F.when(F.col("ClientID").isNotNull(),
+                        F.try_divide(F.col("_total").cast("double"), F.col("_valued").cast("double")))
+    per_pair = per_client.withColumn("_client_avg", client_avg).groupBy(*keys).agg(
+        F.sum("_lines").alias("lines"),
+        F.count("ClientID").alias("clients"),
+        F.min("_min").cast("double").alias("min_line_usd"),
+        F.max("_max").cast("double").alias("max_line_usd"),
+        F.try_divide(F.sum("_total").cast("double"), F.sum("_valued").cast("double")).alias("avg_line_usd"),
+        F.min("_client_avg").alias("_low"), F.max("_client_avg").alias("_high"))
+    ratio = F.when((F.col("clients") >= 2) & (F.col("_low") > 0), F.col("_high") / F.col("_low"))
+    return per_pair.select(*keys, "lines", "clients", "min_line_usd", "max_line_usd", "avg_line_usd",
+                           ratio.alias("client_price_ratio"))

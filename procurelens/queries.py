@@ -636,3 +636,9 @@ def supplier_source_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Rows per canonical supplier in sourcing, PO, requisitions and spend, side by side."""
     t = _Tables(spark, root)
     return insights.supplier_source_funnel(_name_sources(t), t["org_aliases"])
+
+
+def supplier_price_variance(spark: SparkSession, root: str) -> DataFrame:
+    """PO line values per canonical supplier and subcategory, and their spread across clients."""
+    t = _Tables(spark, root)
+    return insights.supplier_price_variance(t["po_lines"], t["org_aliases"], t["fx_rates"])
