@@ -1,7 +1,7 @@
 """Command line: run one query or rebuild the curated tables.
 
     python -m procurelens list
-    python -m procurelens run QUERY --tables DIR [--out PATH] [--show N]
+    python -m procurelens run QUERY --tables DIR [--out PATH] [--show N] [--sort COLUMN [--desc]]
     python -m procurelens refresh --tables DIR --out DIR
 """
 
@@ -11,6 +11,7 @@ import argparse
 import inspect
 
 from procurelens import queries
+from procurelens.operators.rows import sort_rows
 from procurelens.plans.refresh import refresh_snapshots
 from procurelens.session import build_session
 from procurelens.sources.snapshots import write_snapshot
@@ -31,6 +32,8 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--tables", required=True, help="folder with one <table>.parquet per input")
     run.add_argument("--out", help="write the result as a new snapshot of this table path")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    run.add_argument("--sort", help="order the result by this column, NULLs last")
+    run.add_argument("--desc", action="store_true", help="sort descending")
     refresh = sub.add_parser("refresh", help="rebuild the curated tables and the scorecard")
     refresh.add_argument("--tables", required=True)
     refresh.add_argument("--out", required=True, help="folder holding the five snapshot tables")
@@ -45,10 +48,14 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(master=args.master)
     if args.command == "refresh":
         refresh_snapshots(spark, args.tables, args.out).show()
-    elif args.out:
-        print(write_snapshot(getattr(queries, args.query)(spark, args.tables), args.out))
     else:
-        getattr(queries, args.query)(spark, args.tables).show(args.show, truncate=False)
+        result = getattr(queries, args.query)(spark, args.tables)
+        if args.sort:
+            result = sort_rows(result, args.sort, args.desc)
+        if args.out:
+            print(write_snapshot(result, args.out))
+        else:
+            result.show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

@@ -30,3 +30,10 @@ def test_sort_rows_puts_nulls_last(spark):
     assert [r[0] for r in sort_rows(df, "k").collect()] == ["a", "b", "c", None]
     assert [r[0] for r in sort_rows(df, "k", descending=True).collect()] == ["c", "b", "a", None]
     assert sort_rows(df, "k").where(F.col("k").isNull()).count() == 1
+
+
+def test_run_can_sort_before_showing(spark, capsys):
+    main(["run", "latest_rates", "--tables", tables_dir("sf0.001"), "--sort", "FROM_CUR", "--desc", "--show", "3"])
+    out = capsys.readouterr().out
+    rows = [line.split("|")[1].strip() for line in out.splitlines() if line.startswith("|")][1:]
+    assert rows == sorted(rows, reverse=True) and len(rows) == 3
