@@ -116,3 +116,22 @@ def test_curate_sourcing_stream_matches_batch(spark, scratch):
     detail = spark.read.schema(INPUT_SCHEMAS["sourcing_suppliers"]).parquet(*files)
     expected = curate_sourcing(detail, summary, contacts, aliases).collect()
     assert_same_rows([tuple(r) for r in spark.read.parquet(sink).collect()], [tuple(r) for r in expected])
+
+
+def test_stream_table_reads_file_and_folder_tables(spark, scratch):
+    from procurelens.sources.tables import stream_table
+    folder_root = os.path.join(scratch, "tables")
+    os.makedirs(os.path.join(folder_root, "po_lines.parquet"))
+    _split_into(table_path(ROOT, "po_lines"), os.path.join(folder_root, "po_lines.parquet"), 3)
+    for root in (ROOT, folder_root):
+        sink, ckpt = os.path.join(scratch, f"sink-{len(root)}"), os.path.join(scratch, f"ckpt-{len(root)}")
+        start_dedupe_po_lines(stream_table(spark, root, "po_lines"), sink, ckpt).awaitTermination()
+        expected = read_table(spark, ROOT, "po_lines").distinct().count()
+        assert spark.read.parquet(sink).count() == expected
+
+
+def _split_into(path: str, folder: str, parts: int) -> None:
+    table = pq.read_table(path)
+    step = -(-table.num_rows // parts)
+    for i in range(parts):
+        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
