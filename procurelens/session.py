@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins from runtime sizes
 # (broadcast when a side turns out small, split skewed partitions otherwise).
@@ -62,3 +62,14 @@ def scratch_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the scratch root for one run."""
     return f"{scratch_root(spark)}/procurelens/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once under the scratch root and return the written table.
+
+    Cuts the lineage of iterative jobs: later steps read the shared copy, so losing an
+    executor never repeats the work before it.
+    """
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
