@@ -23,6 +23,8 @@ WORDS = r"[^\x20\x09-\x0D]+"
 PLACES = 1 << 40
 # Each block has this many parts; the mixture ends a source between two parts.
 PARTS = 64
+# Documents picked one by one, per source, to come closer to its target.
+FILLERS = 3
 PRIME = 2_147_483_647
 
 
@@ -114,22 +116,28 @@ def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.5, most_pa
             "blocks": F.ceil(F.col("source_size") / block_words).cast("long") + 1})
         .withColumn("need", F.col("target") - F.col("passes") * F.col("source_size")), "targets")
 
-    # After its whole passes each source gives the parts that fit its target, then the one
-    # later document whose words come nearest to what is missing.
+    # After its whole passes each source gives the parts that fit its target, then a few
+    # later documents, each the one whose words come nearest to what is missing.
     same = F.col("_source").eqNullSafe(F.col("source"))
     part = F.floor(F.col("_place") / float(PLACES) * F.col("blocks") * PARTS).cast("long")
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("part"))
     ends = (slim.join(plan, same).groupBy("source", "need", part.alias("part")).agg(F.sum("size").alias("words"))
             .withColumn("upto", upto).where(F.col("upto") <= F.col("need"))
             .groupBy(F.col("source").alias("_source")).agg(F.max("part").alias("last"), F.max("upto").alias("have")))
-    plan = materialize(plan.join(ends, same, "left").withColumns({
-        "parts": F.coalesce(F.col("last") + 1, F.lit(0)),
-        "missing": F.col("need") - F.coalesce("have", F.lit(0))}).drop("_source", "last", "have"), "cuts")
+    plan = materialize(plan.join(ends, same, "left").select(
+        *plan.columns, F.coalesce(F.col("last") + 1, F.lit(0)).alias("parts"),
+        (F.col("need") - F.coalesce("have", F.lit(0))).alias("missing"),
+        F.array().cast("array<long>").alias("fillers")), "cuts")
     off = F.abs(F.col("size") - F.col("missing"))
-    last = (slim.join(plan, same).where((part >= F.col("parts")) & (off < F.col("missing")))
-            .groupBy(F.col("source").alias("_source")).agg(F.min_by("_place", off).alias("filler")))
-    plan = plan.join(last, same, "left").withColumn(
-        "quota", F.col("passes") * F.col("blocks") + F.ceil(F.col("parts") / PARTS) + F.col("filler").isNotNull().cast("long"))
+    for _ in range(FILLERS):
+        free = (part >= F.col("parts")) & (off < F.col("missing")) & ~F.array_contains("fillers", F.col("_place"))
+        best = (slim.join(plan, same).where(free).groupBy(F.col("source").alias("_source"))
+                .agg(F.min_by(F.struct("_place", "size"), off).alias("best")))
+        plan = materialize(plan.join(best, same, "left").select(
+            *plan.drop("missing", "fillers").columns,
+            (F.col("missing") - F.coalesce("best.size", F.lit(0))).alias("missing"),
+            F.array_compact(F.array_append("fillers", F.col("best._place"))).alias("fillers")), "cuts")
+    plan = plan.withColumn("quota", F.col("passes") * F.col("blocks") + F.ceil(F.col("parts") / PARTS) + F.size("fillers"))
 
     ordered = F.array_sort(F.collect_list(F.struct(F.col("source").isNull(), "source", "quota")))
     quotas = plan.agg(ordered.alias("all")).select(F.col("all.quota").alias("blocks"))
@@ -141,7 +149,7 @@ def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.5, most_pa
     plan = materialize(
         plan.drop("_source").withColumn("rank", F.row_number().over(Window.orderBy(F.col("source").isNull(), "source")) - 1)
         .join(dealt, "rank").select(F.col("source").alias("_source"), "source_size", "target", "passes", "blocks",
-                                    "parts", "filler", "quota", "shards"), "mixture")
+                                    "parts", "fillers", "quota", "shards"), "mixture")
 
     def placed(copy: Column) -> Column:
         block = copy * F.col("blocks") + F.floor(part / PARTS)
@@ -149,7 +157,7 @@ def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.5, most_pa
         return F.struct(F.col("shards")[turn.cast("int")].alias("shard"),
                         F.xxhash64(F.lit(seed), F.col("_place"), copy).alias("position"))
 
-    once_more = (part < F.col("parts")) | F.coalesce(F.col("_place") == F.col("filler"), F.lit(False))
+    once_more = (part < F.col("parts")) | F.array_contains("fillers", F.col("_place"))
     copies = F.col("passes") + once_more.cast("long")
     mixed = rows.join(plan, F.col(source).eqNullSafe(F.col("_source"))).withColumn("copies", copies)
     return (mixed.withColumn("places", F.transform(
