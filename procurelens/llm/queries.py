@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm import mixing, near_duplicates, sharding, url_rules
+from procurelens.llm import mixing, near_duplicates, quality, sharding, url_rules
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
 SOURCE_WEIGHTS = [3, 1, 2]
+GOOD_SCORE = 0.7
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,3 +42,21 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
                        F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _remainder(doc_id: str, divisor: int):
+    return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(divisor))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> dict:
+    """The quality model, fitted without the quarter of documents held out for testing."""
+    return quality.fit_quality(docs, labels.where(_remainder("doc_id", 4) != 2))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document and whether it passes."""
+    docs = read(spark, tables_dir, "documents")
+    model = quality_model(docs, read(spark, tables_dir, "labels"))
+    held_out = F.coalesce(_remainder("doc_id", 4) == 2, F.lit(False))
+    return (quality.score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+            .select("doc_id", "held_out", "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")))
