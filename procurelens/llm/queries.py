@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm import mixing, near_duplicates, quality, sharding, url_rules
+from procurelens.llm import (mixing, near_duplicates, page_text, quality, sharding, top_vectors,
+                             url_rules)
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
@@ -60,3 +61,14 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(_remainder("doc_id", 4) == 2, F.lit(False))
     return (quality.score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
             .select("doc_id", "held_out", "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    texts = page_text.extract_main_text(read(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches, by inner product, of every vector whose id is divisible by 100."""
+    return top_vectors.top_vectors(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
