@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm import (mixing, near_duplicates, page_text, quality, sharding, top_vectors,
-                             url_rules)
+from procurelens.llm import (benchmark_leaks, mixing, near_duplicates, page_text, quality, sharding,
+                             top_vectors, url_rules)
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
@@ -72,3 +72,10 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best matches, by inner product, of every vector whose id is divisible by 100."""
     return top_vectors.top_vectors(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_leaks_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per document and benchmark item found in it, with the edits of the closest match."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    marked = benchmark_leaks.mark_leaks(docs, read(spark, tables_dir, "benchmark"))
+    return marked.select("doc_id", F.inline("leaks"))
