@@ -11,13 +11,21 @@ from procurelens.operators.components import connected_components
 from procurelens.session import materialize
 
 
-def group_similar(keys: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df`` (written, of narrow rows) marked for broadcast if it has few rows, else as it is.
+
+    Saves shuffling a table of texts to pick a few of them; larger picks use a shuffled join.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
+def group_similar(keys: DataFrame, verify: Callable[[DataFrame], DataFrame], leaders_per_key: int) -> DataFrame:
     """Connect items that share a key and pass ``verify``; no pair within a group twice.
 
     ``keys`` holds (``key``, ``id``), ids being long. Every round compares all items of a
-    key with one leader, the item that shares keys with most others, so a key with n
-    items costs n comparisons and not n squared. The next round takes the next leader and
-    only items not yet in its group. Rounds end when none adds a link.
+    key with up to ``leaders_per_key`` leaders, those that share keys with most others, so a key with n items
+    costs a multiple of n comparisons and not n squared. The next round takes the next
+    leaders and only items not yet in their groups. Rounds end when none adds a link.
 
     ``verify`` takes distinct pairs (``a``, ``b``) and returns those that are similar.
     Returns (``id``, ``group``) for every item in a group of two or more; ``group`` is the
@@ -37,13 +45,16 @@ def group_similar(keys: DataFrame, verify: Callable[[DataFrame], DataFrame]) ->
         if groups is not None:
             placed = (members.join(groups, "id", "left")
                       .withColumn("group", F.coalesce("group", "id")))
-        leaders = (placed.groupBy("key")
+        leaders = (placed.groupBy("key", F.pmod("id", F.lit(leaders_per_key)).alias("part"))
                    .agg(F.max_by(F.struct("id", "group"), order).alias("leader"),
                         F.min("group").alias("low"), F.max("group").alias("high"))
-                   .where("low <> high").select("key", "leader"))
-        led = materialize(placed.join(leaders, "key").where(F.col("id") != F.col("leader.id")), "led")
-        pairs = (led.where(F.col("group") != F.col("leader.group"))
-                 .select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct())
+                   .groupBy("key").agg(F.collect_list("leader").alias("leaders"),
+                                       F.min("low").alias("low"), F.max("high").alias("high"))
+                   .where("low <> high").select("key", "leaders"))
+        led = materialize(placed.join(leaders, "key"), "led")
+        pairs = (led.select("id", "group", F.explode("leaders").alias("leader"))
+                 .where(F.col("group") != F.col("leader.group"))
+                 .select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b")).distinct())
         found = materialize(verify(pairs), "similar")
         if found.isEmpty() and groups is not None:
             return groups
@@ -53,4 +64,4 @@ def group_similar(keys: DataFrame, verify: Callable[[DataFrame], DataFrame]) ->
             F.col("node").alias("id"), F.col("component").alias("group")), "groups")
         if done:
             return groups
-        members = led.select("key", "id", "reach")
+        members = led.where(~F.array_contains("leaders.id", F.col("id"))).select("key", "id", "reach")

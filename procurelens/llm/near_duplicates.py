@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from procurelens.llm.grouping import group_similar
+from procurelens.llm.grouping import broadcast_if_small, group_similar
 from procurelens.llm.text_arrays import (PUNCTUATION, WHITE_SPACE, buffers, mix, pieces,
                                          span_hashes, word_spans)
 from procurelens.session import materialize
@@ -184,17 +184,18 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         pairs = materialize(pairs, "pairs")
         wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
         first = rows.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"))
-        sources = first.join(wanted, F.col("id") == F.col("text_hash")).select("id", "first_id")
+        sources = broadcast_if_small(materialize(
+            first.join(wanted, F.col("id") == F.col("text_hash"))
+            .select(F.col("id").alias("source"), F.col("first_id").alias("source_id")), "candidates"))
         texts = (docs.select(F.col(doc_id).alias("first_id"), body.alias("text"), F.xxhash64(body).alias("id"))
-                 .join(sources.withColumnRenamed("id", "source").withColumnRenamed("first_id", "source_id"),
-                       (F.col("id") == F.col("source")) & F.col("first_id").eqNullSafe(F.col("source_id")))
+                 .join(sources, (F.col("id") == F.col("source")) & F.col("first_id").eqNullSafe(F.col("source_id")))
                  .select("id", "text"))
         texts = materialize(texts, "candidate-texts")
         sides = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                  .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
         return similar_pairs(sides, rarity, similarity).distinct()
 
-    groups = group_similar(keys, verify).withColumnRenamed("id", "text_hash")
+    groups = group_similar(keys, verify, leaders_per_key=4).withColumnRenamed("id", "text_hash")
     texts = (rows.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"))
              .join(groups, "text_hash", "left").withColumn("group", F.coalesce("group", "text_hash")))
     heads = texts.groupBy("group").agg(

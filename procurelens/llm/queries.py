@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm import (benchmark_leaks, language_model, mixing, near_duplicates, page_text, quality,
-                             sharding, top_vectors, url_rules)
+from procurelens.llm import (benchmark_leaks, language_model, line_dedup, mixing, near_duplicates,
+                             page_text, quality, sharding, top_vectors, url_rules)
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
@@ -84,3 +84,9 @@ def benchmark_leaks_in_documents(spark: SparkSession, tables_dir: str) -> DataFr
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document; a seventh of them is held out of training."""
     return language_model.score_documents(read(spark, tables_dir, "documents"), _remainder("doc_id", 7) == 2)
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier place already has, exactly or nearly."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)
