@@ -39,8 +39,9 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of every document in 40 shards of near-equal bytes."""
-    docs = sharding.shard_documents(read(spark, tables_dir, "documents"), shards=40)
-    return docs.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+    docs = read(spark, tables_dir, "documents").withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
+    docs = sharding.shard_documents(docs, shards=40)
+    return docs.select("doc_id", "size", "text_crc32",
                        F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
                        F.lit(None).cast("int").alias("grown_shard"))
 
