@@ -9,6 +9,8 @@ from pyspark.sql.types import DecimalType
 # A plain decimal number: optional sign, digits, optional fraction.
 PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 AMOUNT_TYPE = DecimalType(38, 9)
+# Ten billion times the whole at four decimals; sums of such shares still fit a long.
+MOST_UNITS = 1e12
 
 
 def strip_space(c: Column) -> Column:
@@ -30,23 +32,17 @@ def is_unparseable(text: Column) -> Column:
     return text.isNotNull() & ~F.coalesce(strip_space(text).rlike(PLAIN_NUMBER), F.lit(False))
 
 
-def to_double(c: Column) -> Column:
-    return c.cast("double")
-
-
-def sum0(c: Column) -> Column:
-    """Sum that gives 0 rather than NULL over no values."""
-    return F.coalesce(F.sum(c), F.lit(0))
-
-
 def share_units(part: Column, total: Column, digits: int = 4) -> Column:
     """``part / total * 100`` rounded half-to-even to ``digits`` decimals, in integer units.
 
     The share itself is ``units / 10**digits``. Computed on doubles; NULL when the total
-    is 0. Integer units let running shares be summed exactly.
+    is 0. Integer units let running shares be summed exactly. With a total close to 0 a
+    share can exceed any integer; it then stops at ``MOST_UNITS``.
     """
     percent = F.try_divide(part.cast("double"), total.cast("double")) * F.lit(100.0)
-    return F.rint(percent * F.lit(float(10 ** digits))).cast("long")
+    units = F.rint(percent * F.lit(float(10 ** digits)))
+    return (F.when(units > MOST_UNITS, MOST_UNITS).when(units < -MOST_UNITS, -MOST_UNITS)
+            .otherwise(units).cast("long"))
 
 
 def safe_ratio(x: Column, y: Column) -> Column:

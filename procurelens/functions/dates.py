@@ -12,5 +12,5 @@ def month_end_cutoff(ts: Column) -> Column:
 
 
 def month_start(ts: Column) -> Column:
-    """Midnight on the first day of ``ts``'s month."""
-    return F.date_trunc("month", ts).cast("timestamp_ntz")
+    """Midnight on the first day of ``ts``'s month, whatever the session time zone."""
+    return F.trunc(ts.cast("date"), "month").cast("timestamp_ntz")

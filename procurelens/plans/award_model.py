@@ -4,7 +4,8 @@ One example per (project, supplier) of the curated sourcing table; contact repea
 are collapsed first so a project with three contacts does not weigh three times.
 Features are the supplier's status flags on the project (incumbent, preferred,
 invited, participated), the project's size and type, how many suppliers compete in it
-and how many projects the supplier takes part in. The label is ``Award_status``.
+and how many projects the supplier takes part in. The label is ``Award_status``, learned
+from invited suppliers of completed projects: elsewhere "not awarded" is no outcome.
 
 Training is Spark MLlib logistic regression, distributed over partitions. Projects are
 split by a hash of their id, so all suppliers of a project fall on the same side; the
@@ -22,6 +23,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from procurelens.session import materialize
+
 FLAGS = ["Incumbent_status", "Preferred_status", "RFP_Invite_status", "Participated_status"]
 HOLDOUT_PERCENT = 20
 
@@ -34,7 +37,8 @@ def award_examples(curated: DataFrame) -> DataFrame:
                   F.max("Award_status").alias("Award_status"),
                   F.max("Addressable_Spend_USD").alias("_addressable"),
                   F.max("Total_Spend_Project_USD").alias("_spend"),
-                  F.max("Project_type").alias("Project_type")))
+                  F.max("Project_type").alias("Project_type"),
+                  F.max("Project_status").alias("_status")))
     # Counts per project and per supplier are aggregated and joined back rather than
     # computed as windows, so a supplier in a large share of projects is combined
     # map-side instead of gathered on one task.
@@ -51,6 +55,7 @@ def award_examples(curated: DataFrame) -> DataFrame:
         "Project_type": F.coalesce(F.col("Project_type"), F.lit("unknown")),
         "is_holdout": F.pmod(F.xxhash64("ProjectID"), F.lit(100)) < HOLDOUT_PERCENT,
         "label": F.col("Award_status").cast("double"),
+        "is_decided": F.coalesce((F.col("RFP_Invite_status") == 1) & (F.col("_status") == "Completed"), F.lit(False)),
     })
     return pairs.withColumns(features)
 
@@ -67,8 +72,8 @@ def _pipeline() -> Pipeline:
 
 
 def fit_award_model(examples: DataFrame) -> PipelineModel:
-    """Fit on labelled examples outside the holdout projects."""
-    train = examples.where(~F.col("is_holdout") & F.col("label").isin(0.0, 1.0))
+    """Fit on decided, labelled examples outside the holdout projects."""
+    train = examples.where(~F.col("is_holdout") & F.col("is_decided") & F.col("label").isin(0.0, 1.0))
     return _pipeline().fit(train)
 
 
@@ -92,5 +97,5 @@ def holdout_auc(scored: DataFrame) -> float:
 
 def award_outcome_model(curated: DataFrame) -> DataFrame:
     """Train on past sourcing rows and score each supplier of each project."""
-    examples = award_examples(curated)
+    examples = materialize(award_examples(curated), "award-examples")  # read by every fitting pass
     return score_awards(fit_award_model(examples), examples)

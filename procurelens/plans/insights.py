@@ -9,10 +9,12 @@ from pyspark.sql.types import DecimalType
 from procurelens.functions.dates import month_start
 from procurelens.functions.text import DIMS
 from procurelens.operators.aliases import clean_aliases, normalize_names
-from procurelens.operators.currency import convert_currency
+from procurelens.operators.currency import DOMESTIC_CURRENCY, convert_currency
 from procurelens.plans.spend import AMOUNT, KEY, qualified_with_amount
 
 EXACT = DecimalType(38, 9)
+# Sources whose supplier names are canonical on arrival.
+NORMALIZED_SOURCES = {"spend"}
 
 
 def spend_by_client_supplier(invoices: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def _tagged_names(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def alias_coverage_gaps(sources: dict[str, tuple[DataFrame, str]], aliases: DataFrame) -> DataFrame:
-    """Raw supplier names the alias table does not recognize, with their rows per source.
+    """Supplier names that are neither a known variation nor a canonical name, with their rows per source.
 
     ``sources`` maps a source tag to a table and its raw-name column. Rows are counted per
     (name, source) map-side before the unmatched names are kept, so a name with a large
@@ -76,7 +78,8 @@ def alias_coverage_gaps(sources: dict[str, tuple[DataFrame, str]], aliases: Data
     tags = list(sources)
     counts = (_tagged_names(sources).where(F.col("raw_name").isNotNull())
               .groupBy("raw_name").agg(*[F.count_if(F.col("source") == t).alias(f"{t}_rows") for t in tags]))
-    known = clean_aliases(aliases).select(F.col("ORG_NAME_VARIATION").alias("raw_name")).distinct()
+    known = clean_aliases(aliases).select(
+        F.explode(F.array("ORG_NAME_VARIATION", "ORG_NAME")).alias("raw_name")).distinct()
     total = sum((F.col(f"{t}_rows") for t in tags), F.lit(0))
     return counts.join(known, "raw_name", "left_anti").withColumn("total_rows", total.cast("long"))
 
@@ -84,21 +87,28 @@ def alias_coverage_gaps(sources: dict[str, tuple[DataFrame, str]], aliases: Data
 def supplier_source_funnel(sources: dict[str, tuple[DataFrame, str]], aliases: DataFrame) -> DataFrame:
     """Rows per canonical supplier in each source, side by side.
 
-    Raw names are mapped through the alias lookup (one row per matching alias row, as
-    every job does), so one supplier can be followed from sourcing to payment.
+    Raw names are mapped through the distinct alias pairs, so repeated alias rows count no
+    row twice; names in ``NORMALIZED_SOURCES`` are canonical already and stay as they are.
     """
     tags = list(sources)
     per_name = (_tagged_names(sources).where(F.col("raw_name").isNotNull())
                 .groupBy("raw_name").agg(*[F.count_if(F.col("source") == t).alias(f"{t}_rows") for t in tags]))
-    named = normalize_names(per_name, "raw_name", aliases, "supplier")
-    return named.groupBy("supplier").agg(*[F.sum(f"{t}_rows").alias(f"{t}_rows") for t in tags])
+    pairs = clean_aliases(aliases).distinct()
+    named = normalize_names(per_name, "raw_name", pairs, "supplier").withColumns(
+        {f"{t}_rows": F.lit(0).cast("long") for t in tags if t in NORMALIZED_SOURCES})
+    canonical = per_name.withColumn("supplier", F.col("raw_name")).withColumns(
+        {f"{t}_rows": F.lit(0).cast("long") for t in tags if t not in NORMALIZED_SOURCES})
+    rows = sum((F.col(f"{t}_rows") for t in tags), F.lit(0))
+    return (named.unionByName(canonical).where(rows > 0).groupBy("supplier")
+            .agg(*[F.sum(f"{t}_rows").alias(f"{t}_rows") for t in tags]))
 
 
 def supplier_price_variance(po: DataFrame, aliases: DataFrame, rates: DataFrame) -> DataFrame:
     """How differently a supplier's PO lines are valued across clients, per subcategory.
 
-    Over all PO lines with a supplier name, valued in USD and mapped to canonical names
-    (one row per matching alias row). Per (supplier, subcategory, client) the average USD
+    Over all PO lines with a supplier name, mapped to canonical names (one row per matching
+    alias row). Only lines in USD or converted at a known rate have a value; the others
+    are counted in ``unvalued_lines`` and ``clients`` counts clients with a valued line. Per (supplier, subcategory, client) the average USD
     line value; per (supplier, subcategory) the line and client counts, the smallest,
     largest and average line value, and the highest over the lowest client average (NULL
     with fewer than two clients or a non-positive lowest average). Subcategory NULL or
@@ -106,9 +116,11 @@ def supplier_price_variance(po: DataFrame, aliases: DataFrame, rates: DataFrame)
     """
     converted = convert_currency(po.where(F.col("Supplier_Name_Original").isNotNull()), rates)
     named = normalize_names(converted, "Supplier_Name_Original", aliases, "Supplier_Name_Normalized")
+    has_value = (F.col("LINE_CURRENCY") == DOMESTIC_CURRENCY) | (
+        F.col("effective_at").isNotNull() & F.col("rate_multiplier").isNotNull())
     lines = named.select("Supplier_Name_Normalized",
                          F.coalesce(F.nullif(F.col("Subcategory"), F.lit("")), F.lit("UNAVAILABLE")).alias("Subcategory"),
-                         "ClientID", F.col("Value_PO_USD").cast(EXACT).alias("_usd"))
+                         "ClientID", F.when(has_value, F.col("Value_PO_USD").cast(EXACT)).alias("_usd"))
     keys = ["Supplier_Name_Normalized", "Subcategory"]
     per_client = lines.groupBy(*keys, "ClientID").agg(
         F.count(F.lit(1)).alias("_lines"), F.count("_usd").alias("_valued"), F.sum("_usd").alias("_total"),
@@ -117,11 +129,12 @@ def supplier_price_variance(po: DataFrame, aliases: DataFrame, rates: DataFrame)
                         F.try_divide(F.col("_total").cast("double"), F.col("_valued").cast("double")))
     per_pair = per_client.withColumn("_client_avg", client_avg).groupBy(*keys).agg(
         F.sum("_lines").alias("lines"),
-        F.count("ClientID").alias("clients"),
+        (F.sum("_lines") - F.sum("_valued")).alias("unvalued_lines"),
+        F.count("_client_avg").alias("clients"),
         F.min("_min").cast("double").alias("min_line_usd"),
         F.max("_max").cast("double").alias("max_line_usd"),
         F.try_divide(F.sum("_total").cast("double"), F.sum("_valued").cast("double")).alias("avg_line_usd"),
         F.min("_client_avg").alias("_low"), F.max("_client_avg").alias("_high"))
     ratio = F.when((F.col("clients") >= 2) & (F.col("_low") > 0), F.col("_high") / F.col("_low"))
-    return per_pair.select(*keys, "lines", "clients", "min_line_usd", "max_line_usd", "avg_line_usd",
+    return per_pair.select(*keys, "lines", "unvalued_lines", "clients", "min_line_usd", "max_line_usd", "avg_line_usd",
                            ratio.alias("client_price_ratio"))

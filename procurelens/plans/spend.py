@@ -38,7 +38,7 @@ def qualified_with_amount(invoices: DataFrame) -> DataFrame:
     for column, value in QUALITY_FLAGS.items():
         passes = passes & (F.col(column) == value)
     amount = parse_amount(F.col("TOTAL_SPEND"))
-    return invoices.where(F.coalesce(passes, F.lit(False))).select(
+    return invoices.where(passes).select(
         F.col("CUSTOMER_PARTY_ID").cast("string").alias("Client_ID"),
         F.col("NORMALIZED_SUPPLIER_NAME").alias(KEY),
         amount.cast("double").alias("Spend"),
