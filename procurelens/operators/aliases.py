@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from procurelens.operators.components import connected_components
 from procurelens.session import scratch_root
 
 CANONICAL = "ORG_NAME"
@@ -115,30 +116,15 @@ def alias_chain_closure(aliases: DataFrame) -> DataFrame:
 
 
 def name_clusters(aliases: DataFrame) -> DataFrame:
-    """Connected components of the undirected alias graph.
+    """Connected components of the undirected alias graph, named by their smallest name.
 
-    Every node repeatedly takes the smallest label among itself and its neighbours
-    (one join and one aggregation per round) until no label changes; the label is then
-    the smallest name of the component. Returns ``name``, ``cluster``, ``cluster_size``.
+    Returns ``name``, ``cluster``, ``cluster_size``. The number of rounds grows with the logarithm of the longest
+    chain of aliases.
     """
-    both = clean_aliases(aliases).where(F.col(CANONICAL) != F.col(VARIATION))
-    edges = _checkpoint(
-        both.select(F.col(CANONICAL).alias("a"), F.col(VARIATION).alias("b"))
-        .unionByName(both.select(F.col(VARIATION).alias("a"), F.col(CANONICAL).alias("b")))
-        .distinct())
-    nodes = (aliases.select(F.col(CANONICAL).alias("name"))
-             .unionByName(aliases.select(F.col(VARIATION).alias("name")))
-             .where(F.col("name").isNotNull()).distinct())
-    labels = _checkpoint(nodes.select("name", F.col("name").alias("label")))
-    while True:
-        offered = (edges.join(labels, F.col("a") == F.col("name"))
-                   .select(F.col("b").alias("name"), "label"))
-        updated = _checkpoint(labels.unionByName(offered).groupBy("name")
-                              .agg(F.min("label").alias("label")))
-        changed = (updated.join(labels.withColumnRenamed("label", "_old"), "name")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
+    parts = connected_components(clean_aliases(aliases), CANONICAL, VARIATION)
+    labels = (aliases.select(F.explode(F.array(CANONICAL, VARIATION)).alias("name"))
+              .where(F.col("name").isNotNull()).distinct()
+              .join(parts, F.col("name") == F.col("node"), "left")
+              .select("name", F.coalesce("component", "name").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("name", F.col("label").alias("cluster"), "cluster_size")

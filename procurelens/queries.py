@@ -36,7 +36,7 @@ from procurelens.plans import requisitions as pr_plans
 from procurelens.plans import scorecard as sc
 from procurelens.plans import sourcing as s2c_plans
 from procurelens.plans import spend as spend_plans
-from procurelens.session import run_folder, scratch_root
+from procurelens.session import lasting_folder, scratch_root
 from procurelens.sources.snapshots import read_snapshot
 from procurelens.sources.tables import INPUT_SCHEMAS, read_table, stream_table
 from procurelens.streaming import (
@@ -535,12 +535,16 @@ def refresh_all_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return _refresh_all_snapshots(_Tables(spark, root))
 
 
-# Streams: each runs its streaming job over the whole table, then reads the sink ------------
+# Streams: each continues where its last run over the same tables stopped, takes in all files
+# that have arrived since, and reads the sink -------------------------------------------------
+
+FILES_PER_BATCH = 256
+
 
 def stream_convert_po_values(spark: SparkSession, root: str) -> DataFrame:
     """Streamed PO lines valued in USD, run to completion into a sink table."""
-    t, base = _Tables(spark, root), run_folder(spark, "stream-convert-po")
-    query = start_po_conversion(stream_table(spark, root, "po_lines"), t["fx_rates"],
+    t, base = _Tables(spark, root), lasting_folder(spark, "stream-convert-po", root)
+    query = start_po_conversion(stream_table(spark, root, "po_lines", FILES_PER_BATCH), t["fx_rates"],
                                 f"{base}/sink", f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{base}/sink")
@@ -548,24 +552,24 @@ def stream_convert_po_values(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_dedupe_po_lines(spark: SparkSession, root: str) -> DataFrame:
     """Streamed PO lines passed once each, however late a copy arrives."""
-    base = run_folder(spark, "stream-dedupe-po")
-    query = start_dedupe_po_lines(stream_table(spark, root, "po_lines"), f"{base}/sink", f"{base}/checkpoint")
+    base = lasting_folder(spark, "stream-dedupe-po", root)
+    query = start_dedupe_po_lines(stream_table(spark, root, "po_lines", FILES_PER_BATCH), f"{base}/sink", f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{base}/sink")
 
 
 def stream_spend_supplier_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per-supplier qualified spend totals kept up to date from a stream of invoices."""
-    base = run_folder(spark, "stream-spend-totals")
-    query = start_spend_totals(stream_table(spark, root, "invoice_spend"), f"{base}/totals", f"{base}/checkpoint")
+    base = lasting_folder(spark, "stream-spend-totals", root)
+    query = start_spend_totals(stream_table(spark, root, "invoice_spend", FILES_PER_BATCH), f"{base}/totals", f"{base}/checkpoint")
     query.awaitTermination()
     return read_snapshot(spark, f"{base}/totals")
 
 
 def stream_curate_sourcing(spark: SparkSession, root: str) -> DataFrame:
     """Curated sourcing rows built as project supplier records stream in."""
-    t, base = _Tables(spark, root), run_folder(spark, "stream-curate-sourcing")
-    query = start_curate_sourcing(stream_table(spark, root, "sourcing_suppliers"), t["sourcing_projects"],
+    t, base = _Tables(spark, root), lasting_folder(spark, "stream-curate-sourcing", root)
+    query = start_curate_sourcing(stream_table(spark, root, "sourcing_suppliers", FILES_PER_BATCH), t["sourcing_projects"],
                                   t["sourcing_contacts"], t["org_aliases"], f"{base}/sink", f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{base}/sink")

@@ -64,6 +64,11 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/procurelens/{purpose}-{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, purpose: str, tables_dir: str) -> str:
+    """The same folder under the scratch root for every run of a job over ``tables_dir``."""
+    return f"{scratch_root(spark)}/procurelens/{purpose}-{uuid.uuid5(uuid.NAMESPACE_URL, tables_dir.rstrip('/')).hex}"
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once under the scratch root and return the written table.
 

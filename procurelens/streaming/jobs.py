@@ -15,6 +15,12 @@ from procurelens.sources.snapshots import remove_snapshot, write_snapshot
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def _keep_state_on_disk(df: DataFrame) -> None:
+    """Use RocksDB for the state of the next query, so that it may outgrow executor memory."""
+    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass",
+                             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def _append(df: DataFrame, sink: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return (df.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint)
@@ -39,6 +45,7 @@ def start_dedupe_po_lines(lines: DataFrame, sink: str, checkpoint: str,
     The set of lines seen so far is streaming state in the checkpoint, kept without a
     watermark because a copy may arrive at any time.
     """
+    _keep_state_on_disk(lines)
     return _append(lines.select(*PO_COLUMNS).dropDuplicates(PO_COLUMNS), sink, checkpoint, trigger)
 
 
@@ -52,6 +59,7 @@ def start_spend_totals(invoices: DataFrame, table: str, checkpoint: str,
     this query run wrote, only the newest ``keep`` are kept; earlier runs' snapshots are
     never touched.
     """
+    _keep_state_on_disk(invoices)
     facts = qualified_with_amount(invoices).where(F.col(KEY).isNotNull())
     totals = facts.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("invoice_rows"),

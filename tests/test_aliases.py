@@ -53,3 +53,9 @@ def test_clusters(spark):
     assert got["R"] == ("P", 3)
     assert got["S"] == ("S", 1) and got["Z"] == ("Z", 1) and got["W"] == ("W", 1)
     assert len(got) == 12
+
+
+def test_clusters_follow_long_chains(spark):
+    chain = [(f"n{i:04}", f"n{i + 1:04}") for i in range(1000)]
+    got = name_clusters(spark.createDataFrame(chain, "ORG_NAME string, ORG_NAME_VARIATION string")).collect()
+    assert len(got) == 1001 and {(r.cluster, r.cluster_size) for r in got} == {("n0000", 1001)}

@@ -4,7 +4,9 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from procurelens import queries
 from procurelens.plans.purchase_orders import convert_po_values
 from procurelens.plans.sourcing import curate_sourcing
 from procurelens.plans.spend import supplier_totals
@@ -135,3 +137,17 @@ def _split_into(path: str, folder: str, parts: int) -> None:
     step = -(-table.num_rows // parts)
     for i in range(parts):
         pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
+
+
+@pytest.mark.parametrize("query", ["stream_convert_po_values", "stream_dedupe_po_lines"])
+def test_stream_queries_continue_where_they_stopped(spark, scratch, query):
+    """A second run takes in only the file that arrived since the first."""
+    lines = spark.read.parquet(os.path.join(tables_dir("sf0.001"), "po_lines.parquet")).dropDuplicates().orderBy("PO_Number")
+    total = lines.count()
+    spark.read.parquet(os.path.join(tables_dir("sf0.001"), "fx_rates.parquet")).write.parquet(f"{scratch}/fx_rates.parquet")
+    lines.limit(50).coalesce(1).write.parquet(f"{scratch}/po_lines.parquet")
+    run = getattr(queries, query)
+    assert run(spark, scratch).count() == 50
+    lines.exceptAll(spark.read.parquet(f"{scratch}/po_lines.parquet")).coalesce(1).write.mode("append").parquet(f"{scratch}/po_lines.parquet")
+    assert run(spark, scratch).count() == total
+    assert run(spark, scratch).count() == total
