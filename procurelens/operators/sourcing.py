@@ -106,3 +106,21 @@ def multi_geo_projects(summary: DataFrame) -> DataFrame:
             .select("ProjectID", "Region", "Country",
                     collapse_region(F.col("Region")).alias("Region_label"),
                     collapse_country(F.col("Country")).alias("Country_label")))
+
+
+def award_rate_by_client(detail: DataFrame, summary: DataFrame) -> DataFrame:
+    """Share of each client's projects with an invitation that end in an award to an invited supplier.
+
+    One row per ``ClientID`` and ``Subcategory`` with an invitation. Rows are first reduced to one
+    per project, so repeated rows change nothing and a large client is combined map-side.
+    """
+    invited = (detail.where(F.col("RFP_Invite_status") == 1)
+               .groupBy(F.col("ProjectID").cast("string").alias("_project"))
+               .agg(F.max(F.coalesce(F.col("Award_status") == 1, F.lit(False))).alias("_awarded")))
+    projects = summary.select(
+        "ProjectID", "ClientID",
+        F.coalesce(F.nullif(F.col("Sub_Category"), F.lit("")), F.lit("UNAVAILABLE")).alias("Subcategory")).distinct()
+    return (projects.join(invited, F.col("ProjectID") == F.col("_project"))
+            .groupBy("ClientID", "Subcategory")
+            .agg(F.count(F.lit(1)).alias("invited_projects"), F.count_if("_awarded").alias("awarded_projects"))
+            .withColumn("award_rate", F.col("awarded_projects") / F.col("invited_projects")))

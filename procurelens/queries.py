@@ -27,6 +27,7 @@ from procurelens.operators.metrics import (
 )
 from procurelens.operators.metrics import award_invite_rate as award_rate_block
 from procurelens.operators.rows import blank_name_counts, profile
+from procurelens.operators.sourcing import award_rate_by_client as client_award_rate
 from procurelens.operators.sketches import approx_distinct, large_suppliers
 from procurelens.plans import insights
 from procurelens.plans import purchase_orders as po_plans
@@ -518,6 +519,11 @@ def award_rate_by_grain(spark: SparkSession, root: str) -> DataFrame:
     """The award-to-invitation rate placed on every spine row."""
     return _award_rate_by_grain(_Tables(spark, root))
 
+def award_rate_by_client(spark: SparkSession, root: str) -> DataFrame:
+    """Awarded over invited projects per client and subcategory."""
+    t = _Tables(spark, root)
+    return client_award_rate(t["sourcing_suppliers"], t["sourcing_projects"])
+
 def supplier_cumulative_spend(spark: SparkSession, root: str) -> DataFrame:
     """Spend, sourcing, PO and PR totals added up per spine row."""
     return _supplier_cumulative_spend(_Tables(spark, root))
