@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.operators.components import connected_components
 from procurelens.session import materialize
 
+# The first round takes this many keys of each item, which settles large groups cheaply.
+FIRST_KEYS = 4
+# Leaders per key in the first rounds; later ones take four times as many as the one before.
+LEADERS = [1, 1, 4, 256]
+
 
 def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     """``df`` (written, of narrow rows) marked for broadcast if it has few rows, else as it is.
@@ -19,49 +24,78 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= most_rows else df
 
 
-def group_similar(keys: DataFrame, verify: Callable[[DataFrame], DataFrame], leaders_per_key: int) -> DataFrame:
-    """Connect items that share a key and pass ``verify``; no pair within a group twice.
-
-    ``keys`` holds (``key``, ``id``), ids being long. Every round compares all items of a
-    key with up to ``leaders_per_key`` leaders, those that share keys with most others, so a key with n items
-    costs a multiple of n comparisons and not n squared. The next round takes the next
-    leaders and only items not yet in their groups. Rounds end when none adds a link.
+def group_similar(items: DataFrame, verify: Callable[[DataFrame], DataFrame],
+                  likely: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+    """Connect items that share a key and pass ``verify``.
 
+    ``items`` holds one row per item: ``id`` (long), ``keys`` (array of long) and ``mark``, a
+    small value that ``likely``, if given, compares for two items before any pair is formed.
     ``verify`` takes distinct pairs (``a``, ``b``) and returns those that are similar.
-    Returns (``id``, ``group``) for every item in a group of two or more; ``group`` is the
-    smallest id in it.
+
+    Items are ranked by how many others share their first keys: copies of one original rank
+    below it. Every round picks leaders of each key by rank and compares them with the key's
+    lower-ranked items of other groups, so a key with n items costs a multiple of n comparisons,
+    and next to none once its items are connected. Later rounds take more and other leaders
+    and skip the pairs already tried. Rounds end when every item of the undecided keys has
+    led, or when one with at least 256 leaders per key adds no link.
+
+    Returns (``id``, ``group``) for every item in a group of two or more.
     """
-    shared = (keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"),
-                                      F.count(F.lit(1)).alias("items"))
-              .where("low <> high").select("key", "items"))
-    members = materialize(keys.join(shared, "key"), "shared-keys")
-    reach = members.groupBy("id").agg(F.sum("items").alias("reach"))
-    members = materialize(members.drop("items").join(reach, "id"), "members")
-    order = F.shiftleft(F.least("reach", F.lit(2**31 - 1)), 32) + F.col("id").bitwiseAND(2**32 - 1)
-
-    links = groups = None
+    first = items.select("id", F.explode(F.slice("keys", 1, FIRST_KEYS)).alias("key"))
+    shared = first.groupBy("key").agg(F.count(F.lit(1)).alias("others")).where("others > 1")
+    reach = first.join(shared, "key").groupBy("id").agg(F.sum("others").alias("reach"))
+    items = materialize(items.join(reach, "id", "left").withColumn(
+        "rank", F.struct((-F.coalesce("reach", F.lit(0))).alias("reach"), "id")).drop("reach"), "ranked")
+
+    groups = tried = None
+    turn = 0
     while True:
-        placed = members.withColumn("group", F.col("id"))
-        if groups is not None:
-            placed = (members.join(groups, "id", "left")
-                      .withColumn("group", F.coalesce("group", "id")))
-        leaders = (placed.groupBy("key", F.pmod("id", F.lit(leaders_per_key)).alias("part"))
-                   .agg(F.max_by(F.struct("id", "group"), order).alias("leader"),
-                        F.min("group").alias("low"), F.max("group").alias("high"))
-                   .groupBy("key").agg(F.collect_list("leader").alias("leaders"),
-                                       F.min("low").alias("low"), F.max("high").alias("high"))
-                   .where("low <> high").select("key", "leaders"))
-        led = materialize(placed.join(leaders, "key"), "led")
-        pairs = (led.select("id", "group", F.explode("leaders").alias("leader"))
-                 .where(F.col("group") != F.col("leader.group"))
-                 .select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b")).distinct())
-        found = materialize(verify(pairs), "similar")
-        if found.isEmpty() and groups is not None:
-            return groups
-        links = found if links is None else links.unionByName(found)
-        done = found.isEmpty()
-        groups = materialize(connected_components(links, "a", "b").select(
-            F.col("node").alias("id"), F.col("component").alias("group")), "groups")
-        if done:
-            return groups
-        members = led.where(~F.array_contains("leaders.id", F.col("id"))).select("key", "id", "reach")
+        last = turn >= len(LEADERS) - 1
+        leaders_per_key = LEADERS[-1] * 4 ** (turn - len(LEADERS) + 1) if last else LEADERS[turn]
+        placed = items.withColumn("group", F.col("id")) if groups is None else (
+            items.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")))
+        placed = placed.select("id", "rank", "group", "mark", F.explode(
+            F.slice("keys", 1, FIRST_KEYS) if turn == 0 else F.col("keys")).alias("key"))
+        part = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(leaders_per_key))
+        leaders = materialize(
+            placed.groupBy("key", part.alias("part"))
+            .agg(F.min(F.struct("rank", "group", "mark")).alias("leader"),
+                 F.min("group").alias("low"), F.max("group").alias("high"),
+                 (F.min("id") < F.max("id")).alias("crowded"))
+            .groupBy("key").agg(F.collect_list("leader").alias("leaders"), F.min("low").alias("low"),
+                                F.max("high").alias("high"), F.max("crowded").alias("crowded"))
+            .where("low < high")
+            .select(F.col("key").alias("led"), "crowded", F.explode("leaders").alias("leader")), "leaders")
+        wanted = ((F.col("key") == F.col("led")) & (F.col("leader.group") != F.col("group"))
+                  & (F.col("leader.rank") < F.col("rank")))
+        if likely:
+            wanted &= likely(F.col("leader.mark"), F.col("mark"))
+        pairs = placed.join(leaders, wanted).select(
+            F.greatest("id", "leader.rank.id").alias("a"), F.least("id", "leader.rank.id").alias("b")).distinct()
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = materialize(pairs, "pairs")
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        found = pairs if pairs.isEmpty() else materialize(verify(pairs), "similar")
+        linked = not found.isEmpty()
+        if linked:
+            groups = materialize(_merged(groups, found), "groups")
+        if last and (not linked or leaders.where("crowded").isEmpty()):
+            return found.select(F.col("a").alias("id"), F.col("b").alias("group")) if groups is None else groups
+        turn += 1
+
+
+def _merged(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``groups`` after connecting the items of ``links``; only the linked groups are worked on."""
+    if groups is not None:
+        for end in ("a", "b"):
+            links = (links.join(groups.select(F.col("id").alias(end), F.col("group").alias("_group")), end, "left")
+                     .withColumn(end, F.coalesce("_group", end)).drop("_group"))
+    joined = connected_components(links, "a", "b").select(
+        F.col("node").alias("group"), F.col("component").alias("_new"))
+    if groups is None:
+        return joined.select(F.col("group").alias("id"), F.col("_new").alias("group"))
+    # An item without a group so far is linked under its own id.
+    alone = joined.join(groups.select(F.col("id").alias("group")), "group", "left_anti")
+    return (groups.join(joined, "group", "left").select("id", F.coalesce("_new", "group").alias("group"))
+            .unionByName(alone.select(F.col("group").alias("id"), F.col("_new").alias("group"))))

@@ -4,7 +4,7 @@ Each text is the weighted set of its five-word shingles: a shingle weighs its co
 text times its inverse document frequency. Improved consistent weighted sampling draws 64
 samples from the set; two texts draw the same sample with a probability equal to their
 weighted Jaccard similarity. Samples are hashed in 16 bands of 4, texts sharing a band are
-candidates, and the similarity of candidates is then computed exactly from their texts.
+candidates unless far too few of their 64 samples agree, and the similarity of candidates is then computed exactly from their texts.
 
 Words are runs of characters other than white space and ASCII punctuation, A-Z folded. A
 text of fewer than five words is one shingle; a text without words equals only texts of the
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -29,6 +29,8 @@ from procurelens.session import materialize
 
 SHINGLE_WORDS = 5
 BANDS, BAND_SAMPLES = 16, 4
+# A sketch keeps one byte of each sample, eight to a long.
+SKETCH_LONGS = BANDS * BAND_SAMPLES // 8
 # Document frequencies are counted in this many hashed cells, over all documents.
 FREQUENCY_CELLS = 1 << 18
 # How far a shingle unique to one text outweighs one found in every text.
@@ -104,14 +106,14 @@ def _gamma_quantiles(steps: int) -> np.ndarray:
 
 
 def _band_keys(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Consistent weighted samples of each text, hashed to one key per band."""
+    """Consistent weighted samples of each text: one key per band, then the longs of the sketch."""
     gamma = _gamma_quantiles(1 << 16).astype(np.float32)
     log_gamma = np.log(gamma)
     log_weight = np.log(weights).astype(np.float32)
     firsts = np.flatnonzero(np.diff(keys >> np.uint64(48), prepend=np.uint64(2**63)))
     low, shingle = np.uint64(0xFFFF), mix(keys & _KEY)
     seeds = np.random.default_rng(17).integers(1, 2**63, BANDS * BAND_SAMPLES, dtype=np.uint64) | np.uint64(1)
-    bands = np.zeros((BANDS, len(firsts)), np.uint64)
+    bands = np.zeros((BANDS + SKETCH_LONGS, len(firsts)), np.uint64)
     for i, seed in enumerate(seeds):
         draw = mix(shingle * seed)
         r = gamma[draw & low]
@@ -120,21 +122,23 @@ def _band_keys(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
         rank = log_gamma[(draw >> np.uint64(16)) & low] - r * (t - shift + 1) + np.float32(64)
         sample = np.maximum(rank, 0).view(np.uint32).astype(np.uint64) << np.uint64(32)
         sample |= mix(draw + t.astype(np.int64).view(np.uint64)) >> np.uint64(32)
-        bands[i // BAND_SAMPLES] = mix(bands[i // BAND_SAMPLES] * seed + np.minimum.reduceat(sample, firsts) + np.uint64(i))
+        drawn = np.minimum.reduceat(sample, firsts)
+        bands[i // BAND_SAMPLES] = mix(bands[i // BAND_SAMPLES] * seed + drawn + np.uint64(i))
+        bands[BANDS + i // 8] |= (mix(drawn) & np.uint64(255)) << np.uint64(8 * (i % 8))
     return bands
 
 
 def band_keys(docs: DataFrame, text: str, rarity: Broadcast) -> DataFrame:
-    """``docs`` (columns other than ``text`` pass through) with ``bands``, an array of keys."""
+    """``docs`` (columns other than ``text`` pass through) with ``bands``, an array of keys and then the sketch."""
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = buffers(batch.column(text))
-            bands = [np.zeros((BANDS, 0), np.uint64)]
+            bands = [np.zeros((BANDS + SKETCH_LONGS, 0), np.uint64)]
             for lo, hi in pieces(offsets):
                 keys, counts = _shingles(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
                 bands.append(_band_keys(keys, counts * rarity.value[_cells(keys)]))
             flat = pa.array(np.concatenate(bands, axis=1).T.ravel().view(np.int64))
-            lists = pa.ListArray.from_arrays(np.arange(batch.num_rows + 1, dtype=np.int32) * BANDS, flat)
+            lists = pa.ListArray.from_arrays(np.arange(batch.num_rows + 1, dtype=np.int32) * (BANDS + SKETCH_LONGS), flat)
             kept = {name: batch.column(name) for name in batch.schema.names if name != text}
             yield pa.record_batch(kept | {"bands": lists})
 
@@ -142,6 +146,17 @@ def band_keys(docs: DataFrame, text: str, rarity: Broadcast) -> DataFrame:
     return docs.mapInArrow(sample, schema)
 
 
+def differing_samples(one: Column, other: Column) -> Column:
+    """Number of samples in which two sketches differ."""
+    total = F.lit(0)
+    for i in range(SKETCH_LONGS):
+        bits = one[i].bitwiseXOR(other[i])
+        for shift in (4, 2, 1):  # gathers each byte's bits in its lowest one
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        total += F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+    return total
+
+
 def similar_pairs(pairs: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
     """Pairs (``a``, ``b``, ``text_a``, ``text_b``) of at least this weighted Jaccard similarity."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,10 +193,17 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     rarity = spark.sparkContext.broadcast(shingle_rarity(docs, text))
     rows = docs.select(F.col(doc_id).alias("doc_id"), body.alias("text"), F.xxhash64(body).alias("text_hash"))
     rows = materialize(band_keys(rows, "text", rarity), "bands")
-    keys = rows.select(F.explode("bands").alias("key"), F.col("text_hash").alias("id"))
+    items = materialize(rows.select(F.col("text_hash").alias("id"), F.slice("bands", 1, BANDS).alias("keys"),
+                                    F.slice("bands", BANDS + 1, SKETCH_LONGS).alias("mark"))
+                        .dropDuplicates(["id"]), "distinct-texts")
+    # Four standard deviations above what two texts of just this similarity differ in.
+    samples = BANDS * BAND_SAMPLES
+    most = samples * (1 - similarity) + 4 * (samples * similarity * (1 - similarity)) ** 0.5 + 1
+
+    def enough_alike(one: Column, other: Column) -> Column:
+        return differing_samples(one, other) <= most
 
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs, "pairs")
         wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
         first = rows.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"))
         sources = broadcast_if_small(materialize(
@@ -195,7 +217,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
                  .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
         return similar_pairs(sides, rarity, similarity).distinct()
 
-    groups = group_similar(keys, verify, leaders_per_key=4).withColumnRenamed("id", "text_hash")
+    groups = group_similar(items, verify, enough_alike).withColumnRenamed("id", "text_hash")
     texts = (rows.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"))
              .join(groups, "text_hash", "left").withColumn("group", F.coalesce("group", "text_hash")))
     heads = texts.groupBy("group").agg(
