@@ -13,7 +13,7 @@ from procurelens.session import materialize
 # The first round takes this many keys of each item, which settles large groups cheaply.
 FIRST_KEYS = 4
 # Leaders per key in the first rounds; later ones take four times as many as the one before.
-LEADERS = [1, 1, 4, 256]
+LEADERS = [1, 1, 256]
 
 
 def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
