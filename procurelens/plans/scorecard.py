@@ -56,6 +56,19 @@ SCORECARD_COLUMNS = [
 ]
 
 
+def lists_from_curated(spend: DataFrame, s2c: DataFrame, po: DataFrame, pr: DataFrame) -> DataFrame:
+    """The four supplier lists: each curated table's distinct names and dimensions, unchanged."""
+    named = {
+        "Spend": spend.withColumn("Supplier_Name", F.col("Supplier_Name_Normalized")),
+        "P2PPO": po.withColumn("Supplier_Name", F.col("Supplier_Name_Original")),
+        "P2PPR": pr.withColumn("Supplier_Name", F.col("Supplier_Name_Original")),
+        "S2C": s2c.withColumn("Subcategory", F.col("Sub_Category")),
+    }
+    lists = [rows.select("Supplier_Name", *DIMS).distinct().select(F.lit(name).alias("list_name"), "*")
+             for name, rows in named.items()]
+    return lists[0].unionByName(lists[1]).unionByName(lists[2]).unionByName(lists[3])
+
+
 def supplier_spine(lists: DataFrame, aliases: DataFrame) -> DataFrame:
     """Distinct normalized supplier and dimensions from the four supplier lists."""
     raw = fill_dimensions(lists).select("Supplier_Name", *DIMS).distinct()
@@ -118,8 +131,13 @@ def savings_outliers(spine: DataFrame, s2c: DataFrame) -> DataFrame:
 
 
 def supplier_scorecard(spend: DataFrame, s2c: DataFrame, po: DataFrame, pr: DataFrame,
-                       aliases: DataFrame, lists: DataFrame) -> DataFrame:
-    """The 55-column scorecard from the four curated tables, the aliases and supplier lists."""
+                       aliases: DataFrame, lists: DataFrame | None = None) -> DataFrame:
+    """The 55-column scorecard from the four curated tables, the aliases and supplier lists.
+
+    Without ``lists`` the suppliers are those of the curated tables.
+    """
+    if lists is None:
+        lists = lists_from_curated(spend, s2c, po, pr)
     spine = supplier_spine(lists, aliases)
     labelled = (spine.where(F.col(NAME).isNotNull())
                 .withColumn("_label", label_blank(F.col(NAME)))

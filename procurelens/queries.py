@@ -38,7 +38,7 @@ from procurelens.plans import scorecard as sc
 from procurelens.plans import sourcing as s2c_plans
 from procurelens.plans import spend as spend_plans
 from procurelens.session import lasting_folder, scratch_root
-from procurelens.sources.snapshots import read_snapshot
+from procurelens.sources.snapshots import read_snapshot, write_snapshot
 from procurelens.sources.tables import INPUT_SCHEMAS, read_table, stream_table
 from procurelens.streaming import (
     start_curate_sourcing,
@@ -536,6 +536,13 @@ def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """The 55-column supplier scorecard built from the four curated tables."""
     return _supplier_scorecard(_Tables(spark, root))
 
+def build_supplier_lists(spark: SparkSession, root: str) -> DataFrame:
+    """The scorecard's supplier lists derived from the curated tables, written as a table."""
+    t, folder = _Tables(spark, root), lasting_folder(spark, "supplier-lists", root)
+    write_snapshot(sc.lists_from_curated(_curate_spend(t), _curate_sourcing(t), _curate_purchase_orders(t),
+                                         _curate_requisitions(t)), folder)
+    return read_snapshot(spark, folder)
+
 def refresh_all_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the four curated tables and the scorecard; rows written per table."""
     return _refresh_all_snapshots(_Tables(spark, root))
