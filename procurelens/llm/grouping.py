@@ -12,8 +12,10 @@ from procurelens.session import materialize
 
 # The first round takes this many keys of each item, which settles large groups cheaply.
 FIRST_KEYS = 4
-# Leaders per key in the first rounds; later ones take four times as many as the one before.
+# Leaders per key in each round; keys with more items than led are then compared in full.
 LEADERS = [1, 1, 256]
+# Items of a key that one task compares with the others.
+TOGETHER = 1000
 
 
 def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
@@ -25,7 +27,8 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
 
 
 def group_similar(items: DataFrame, verify: Callable[[DataFrame], DataFrame],
-                  likely: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+                  likely: Callable[[Column, Column], Column] | None = None,
+                  finer: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Connect items that share a key and pass ``verify``.
 
     ``items`` holds one row per item: ``id`` (long), ``keys`` (array of long) and ``mark``, a
@@ -35,9 +38,11 @@ def group_similar(items: DataFrame, verify: Callable[[DataFrame], DataFrame],
     Items are ranked by how many others share their first keys: copies of one original rank
     below it. Every round picks leaders of each key by rank and compares them with the key's
     lower-ranked items of other groups, so a key with n items costs a multiple of n comparisons,
-    and next to none once its items are connected. Later rounds take more and other leaders
-    and skip the pairs already tried. Rounds end when every item of the undecided keys has
-    led, or when one with at least 256 leaders per key adds no link.
+    and next to none once its items are connected.
+
+    Keys with items that never led are then compared in full, between all their groups.
+    ``finer``, if given, keeps that affordable: it takes ``id`` of the items of these keys and
+    returns (``id``, ``keys``) such that any two similar items share one of the new keys.
 
     Returns (``id``, ``group``) for every item in a group of two or more.
     """
@@ -48,17 +53,34 @@ def group_similar(items: DataFrame, verify: Callable[[DataFrame], DataFrame],
         "rank", F.struct((-F.coalesce("reach", F.lit(0))).alias("reach"), "id")).drop("reach"), "ranked")
 
     groups = tried = None
-    turn = 0
-    while True:
-        last = turn >= len(LEADERS) - 1
-        leaders_per_key = LEADERS[-1] * 4 ** (turn - len(LEADERS) + 1) if last else LEADERS[turn]
-        placed = items.withColumn("group", F.col("id")) if groups is None else (
+
+    def placed(keys: Column) -> DataFrame:
+        own = items.withColumn("group", F.col("id")) if groups is None else (
             items.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")))
-        placed = placed.select("id", "rank", "group", "mark", F.explode(
-            F.slice("keys", 1, FIRST_KEYS) if turn == 0 else F.col("keys")).alias("key"))
+        return own.select("id", "rank", "group", "mark", F.explode(keys).alias("key"))
+
+    def compare(members: DataFrame, leaders: DataFrame, same: Column) -> None:
+        """Verify each leader with the members that ``same`` gives it, and connect the similar ones."""
+        nonlocal groups, tried
+        wanted = same & (F.col("leader.group") != F.col("group")) & (F.col("leader.rank") < F.col("rank"))
+        if likely:
+            wanted &= likely(F.col("leader.mark"), F.col("mark"))
+        pairs = members.join(leaders, wanted).select(
+            F.greatest("id", "leader.rank.id").alias("a"), F.least("id", "leader.rank.id").alias("b")).distinct()
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = materialize(pairs, "pairs")
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        if not pairs.isEmpty():
+            found = materialize(verify(pairs), "similar")
+            if not found.isEmpty():
+                groups = materialize(_merged(groups, found), "groups")
+
+    for turn, leaders_per_key in enumerate(LEADERS):
+        members = placed(F.slice("keys", 1, FIRST_KEYS) if turn == 0 else F.col("keys"))
         part = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(leaders_per_key))
         leaders = materialize(
-            placed.groupBy("key", part.alias("part"))
+            members.groupBy("key", part.alias("part"))
             .agg(F.min(F.struct("rank", "group", "mark")).alias("leader"),
                  F.min("group").alias("low"), F.max("group").alias("high"),
                  (F.min("id") < F.max("id")).alias("crowded"))
@@ -66,23 +88,25 @@ def group_similar(items: DataFrame, verify: Callable[[DataFrame], DataFrame],
                                 F.max("high").alias("high"), F.max("crowded").alias("crowded"))
             .where("low < high")
             .select(F.col("key").alias("led"), "crowded", F.explode("leaders").alias("leader")), "leaders")
-        wanted = ((F.col("key") == F.col("led")) & (F.col("leader.group") != F.col("group"))
-                  & (F.col("leader.rank") < F.col("rank")))
-        if likely:
-            wanted &= likely(F.col("leader.mark"), F.col("mark"))
-        pairs = placed.join(leaders, wanted).select(
-            F.greatest("id", "leader.rank.id").alias("a"), F.least("id", "leader.rank.id").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = materialize(pairs, "pairs")
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        found = pairs if pairs.isEmpty() else materialize(verify(pairs), "similar")
-        linked = not found.isEmpty()
-        if linked:
-            groups = materialize(_merged(groups, found), "groups")
-        if last and (not linked or leaders.where("crowded").isEmpty()):
-            return found.select(F.col("a").alias("id"), F.col("b").alias("group")) if groups is None else groups
-        turn += 1
+        compare(members, leaders, F.col("key") == F.col("led"))
+
+    crowded = leaders.where("crowded").select(F.col("led").alias("key")).distinct()
+    if not crowded.isEmpty():
+        members = placed(F.col("keys")).join(crowded, "key", "left_semi")
+        if finer:
+            keys = finer(materialize(members.select("id").distinct(), "crowded"))
+            members = (members.drop("key").dropDuplicates(["id"])
+                       .join(keys.select("id", F.explode("keys").alias("key")), "id"))
+        members = materialize(members, "members")
+        sizes = (members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / TOGETHER).cast("int").alias("parts"),
+                                            F.min("group").alias("low"), F.max("group").alias("high"))
+                 .where("low < high").select("key", "parts"))
+        members = materialize(members.join(sizes, "key"), "members")
+        leaders = members.select(F.col("key").alias("led"), F.pmod(F.xxhash64("id"), F.col("parts")).alias("led_part"),
+                                 F.struct("rank", "group", "mark").alias("leader"))
+        members = members.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        compare(members, leaders, (F.col("key") == F.col("led")) & (F.col("part") == F.col("led_part")))
+    return items.select("id", F.col("id").alias("group")).limit(0) if groups is None else groups
 
 
 def _merged(groups: DataFrame | None, links: DataFrame) -> DataFrame:

@@ -157,6 +157,35 @@ def differing_samples(one: Column, other: Column) -> Column:
     return total
 
 
+def rare_shingles(texts: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
+    """``id`` and ``keys`` of each text: its rarest shingles, of which similar texts share one.
+
+    All texts order their shingles alike, rare ones first. Texts of this weighted Jaccard
+    similarity have at least that share of either's weight in common, so it cannot all lie
+    in what is left of a text after the keys, which weighs less.
+    """
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = buffers(batch.column("text"))
+            sizes, picked = [np.zeros(1, np.int64)], [np.zeros(0, np.uint64)]
+            for lo, hi in pieces(offsets):
+                keys, counts = _shingles(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
+                factor = rarity.value[_cells(keys)].astype(float)
+                text = (keys >> np.uint64(48)).astype(np.int64)
+                order = np.lexsort((keys, -factor, text))
+                keys, text, weights = keys[order], text[order], (counts * factor)[order]
+                total = np.bincount(text, weights, hi - lo)
+                before = np.cumsum(weights) - weights - (np.cumsum(total) - total)[text]
+                chosen = total[text] - before >= similarity * total[text] - 1e-6
+                picked.append(keys[chosen] & _KEY)
+                sizes.append(np.bincount(text[chosen], minlength=hi - lo))
+            ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(picked).view(np.int64)))
+            yield pa.record_batch({"id": batch.column("id"), "keys": lists})
+
+    return texts.select("id", "text").mapInArrow(pick, "id long, keys array<long>")
+
+
 def similar_pairs(pairs: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
     """Pairs (``a``, ``b``, ``text_a``, ``text_b``) of at least this weighted Jaccard similarity."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,21 +232,26 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     def enough_alike(one: Column, other: Column) -> Column:
         return differing_samples(one, other) <= most
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
+    def texts_of(wanted: DataFrame) -> DataFrame:
         first = rows.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"))
         sources = broadcast_if_small(materialize(
             first.join(wanted, F.col("id") == F.col("text_hash"))
             .select(F.col("id").alias("source"), F.col("first_id").alias("source_id")), "candidates"))
         texts = (docs.select(F.col(doc_id).alias("first_id"), body.alias("text"), F.xxhash64(body).alias("id"))
                  .join(sources, (F.col("id") == F.col("source")) & F.col("first_id").eqNullSafe(F.col("source_id")))
-                 .select("id", "text"))
-        texts = materialize(texts, "candidate-texts")
+                 .select("id", "text").dropDuplicates(["id"]))
+        return materialize(texts, "candidate-texts")
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
         sides = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                  .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
-        return similar_pairs(sides, rarity, similarity).distinct()
+        return similar_pairs(sides, rarity, similarity)
+
+    def finer(ids: DataFrame) -> DataFrame:
+        return rare_shingles(texts_of(ids), rarity, similarity)
 
-    groups = group_similar(items, verify, enough_alike).withColumnRenamed("id", "text_hash")
+    groups = group_similar(items, verify, enough_alike, finer).withColumnRenamed("id", "text_hash")
     texts = (rows.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"))
              .join(groups, "text_hash", "left").withColumn("group", F.coalesce("group", "text_hash")))
     heads = texts.groupBy("group").agg(
