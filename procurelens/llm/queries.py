@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm import (benchmark_leaks, language_model, line_dedup, mixing, near_duplicates,
-                             page_text, quality, sharding, top_vectors, url_rules)
+from procurelens.llm import (benchmark_leaks, language_model, line_dedup, line_labels, mixing,
+                             near_duplicates, page_text, quality, sharding, top_vectors, url_rules)
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
@@ -91,3 +91,10 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that an earlier place already has, exactly or nearly."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs)
+
+
+def ruled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's counts for the quality rules, and whether it stays."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    ruled = line_labels.apply_rules(docs, quality_model(docs, read(spark, tables_dir, "labels")))
+    return ruled.drop("text")
