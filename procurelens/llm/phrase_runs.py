@@ -17,17 +17,19 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from numpy.lib.stride_tricks import as_strided
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from procurelens.llm.text_arrays import mix
+from procurelens.llm.text_arrays import buffers, mix, pieces
 
 LEAST_WORDS = 24
 LEAST_PERIODS = 3
 LONG_TEXT = 1 << 15  # characters from which a text is cut into tiles
 TILE_WORDS = 4096  # in the smallest tiles, those for the shortest periods
-WORDS_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 20  # of texts split into words together
+PAIRS_AT_ONCE = 1 << 18  # of boundaries and periods compared together
 
 RUNS = "array<struct<start: bigint, length: bigint, period: bigint>>"
 
@@ -65,11 +67,11 @@ class _Words:
 
     def doubled(self, end: int, step: int, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
         """(boundary, period): phrases of ``low`` to ``high - 1`` words said twice from a multiple of ``step`` on."""
-        found, width = [], min(high - low, WORDS_AT_ONCE)
+        found, width = [], min(high - low, PAIRS_AT_ONCE)
         for shortest in range(low, high, width):
             periods = np.arange(shortest, min(shortest + width, high))
-            for first in range(0, end, step * max(1, WORDS_AT_ONCE // width)):
-                starts = np.arange(first, min(end, first + step * max(1, WORDS_AT_ONCE // width)), step)
+            for first in range(0, end, step * max(1, PAIRS_AT_ONCE // width)):
+                starts = np.arange(first, min(end, first + step * max(1, PAIRS_AT_ONCE // width)), step)
                 shape = (len(starts), len(periods))
                 middle = as_strided(self.sums[first + shortest:], shape, (8 * step, 8))
                 after = as_strided(self.sums[first + 2 * shortest:], shape, (8 * step, 16))
@@ -151,16 +153,13 @@ def _said_once(words: list[bytes], runs: list[dict]) -> str:
     return b" ".join(words).decode()
 
 
-def _groups(texts: list[list]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts with about ``WORDS_AT_ONCE`` words together."""
-    start, size = 0, 0
-    for i, text in enumerate(texts):
-        if i > start and size + len(text) > WORDS_AT_ONCE:
-            yield start, i
-            start, size = i, 0
-        size += len(text)
-    if texts:
-        yield start, len(texts)
+def _split(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
+    """The batch in slices of about ``BYTES_AT_ONCE`` of text, each with the words of its rows."""
+    texts = pa.compute.struct_field(batch.column("row"), text)
+    _, offsets = buffers(texts)
+    for first, last in pieces(offsets, BYTES_AT_ONCE):
+        yield (batch.slice(first, last - first),
+               [(x or "").encode().split() for x in texts.slice(first, last - first).to_pylist()])
 
 
 def _coded(texts: list[list[bytes]]) -> list[np.ndarray]:
@@ -168,12 +167,12 @@ def _coded(texts: list[list[bytes]]) -> list[np.ndarray]:
     return [np.array([codes.setdefault(word, len(codes)) for word in text], np.int64) for text in texts]
 
 
-def _with_runs(batch: pa.RecordBatch, runs: list[list[dict]], texts: list[list[bytes]], kind: pa.DataType) -> pa.RecordBatch:
-    once = [_said_once(words, found) for words, found in zip(texts, runs, strict=True)]
-    return pa.record_batch({"row": batch.column("row"), "runs": pa.array(runs, kind), "said_once": pa.array(once, pa.string())})
+_RUNS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))
 
 
-_RUN = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))
+def _with_runs(batch: pa.RecordBatch, runs: list[list[dict]], texts: list[list[bytes]]) -> pa.RecordBatch:
+    once = [_said_once(words, found) for words, found in zip(texts, runs, strict=True)]
+    return pa.record_batch({"row": batch.column("row"), "runs": pa.array(runs, _RUNS), "said_once": pa.array(once, pa.string())})
 
 
 def find_repeated_phrases(docs: DataFrame, text: str = "text", long_text: int = LONG_TEXT,
@@ -195,19 +194,18 @@ def find_repeated_phrases(docs: DataFrame, text: str = "text", long_text: int =
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [(x or "").encode().split() for x in pa.compute.struct_field(batch.column("row"), text).to_pylist()]
-            runs: list[list[dict]] = [[] for _ in words]
-            for first, last in _groups(words):
-                number, start, end, period = find_runs(_coded(words[first:last]))
+            for part, words in _split(batch, text):
+                runs: list[list[dict]] = [[] for _ in words]
+                number, start, end, period = find_runs(_coded(words))
                 keep = _long_enough(start, end, period)
                 for i, s, e, p in zip(*(x[keep].tolist() for x in (number, start, end, period)), strict=True):
-                    runs[first + i].append({"start": s, "length": e - s, "period": p})
-            yield _with_runs(batch, runs, words, _RUN)
+                    runs[i].append({"start": s, "length": e - s, "period": p})
+                yield _with_runs(part, runs, words)
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [(x or "").encode().split() for x in pa.compute.struct_field(batch.column("row"), text).to_pylist()]
-            yield _with_runs(batch, [x or [] for x in batch.column("runs").to_pylist()], words, _RUN)
+            for part, words in _split(batch, text):
+                yield _with_runs(part, [x or [] for x in part.column("runs").to_pylist()], words)
 
     short = rows.where(F.length(body) < long_text).mapInArrow(solve, schema)
     long = rows.where(F.length(body) >= long_text).withColumn("key", F.sha2(body, 256))
