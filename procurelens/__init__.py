@@ -6,7 +6,7 @@ Catalyst and adaptive execution plan the work; nothing is pulled through the dri
 
 Layout:
 
-- ``sources``: table schemas, checked reads, versioned snapshot writes.
+- ``sources``: table schemas, checked reads, published catalog tables.
 - ``functions``: column expressions (amount parsing, shares, names, dates).
 - ``operators``: reusable DataFrame operators (Pareto cut, alias lookup, as-of rates,
   sourcing joins, metric blocks, graph closure, sketches).

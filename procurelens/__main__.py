@@ -12,9 +12,9 @@ import inspect
 
 from procurelens import queries
 from procurelens.operators.rows import sort_rows
-from procurelens.plans.refresh import refresh_snapshots
+from procurelens.plans.refresh import refresh_tables, rows_written
 from procurelens.session import build_session
-from procurelens.sources.snapshots import write_snapshot
+from procurelens.sources.tables import INPUT_SCHEMAS, read_table, table_exists
 
 
 def _query_names() -> list[str]:
@@ -30,13 +30,13 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one query")
     run.add_argument("query", choices=_query_names())
     run.add_argument("--tables", required=True, help="folder with one <table>.parquet per input")
-    run.add_argument("--out", help="write the result as a new snapshot of this table path")
+    run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--sort", help="order the result by this column, NULLs last")
     run.add_argument("--desc", action="store_true", help="sort descending")
     refresh = sub.add_parser("refresh", help="rebuild the curated tables and the scorecard")
     refresh.add_argument("--tables", required=True)
-    refresh.add_argument("--out", required=True, help="folder holding the five snapshot tables")
+    refresh.add_argument("--out", required=True, help="new folder for the five tables")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
 
@@ -47,13 +47,15 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = build_session(master=args.master)
     if args.command == "refresh":
-        refresh_snapshots(spark, args.tables, args.out).show()
+        inputs = {name: read_table(spark, args.tables, name) for name in INPUT_SCHEMAS
+                  if name != "supplier_lists" or table_exists(spark, args.tables, name)}
+        rows_written(refresh_tables(inputs, args.out)).show()
     else:
         result = getattr(queries, args.query)(spark, args.tables)
         if args.sort:
             result = sort_rows(result, args.sort, args.desc)
         if args.out:
-            print(write_snapshot(result, args.out))
+            result.write.parquet(args.out)
         else:
             result.show(args.show, truncate=False)
 

@@ -3,7 +3,7 @@
 ``tables_dir`` holds one Parquet dataset per input table (``invoice_spend.parquet``,
 ``po_lines.parquet`` and so on). Each function reads what it needs, checks the columns
 and types, and returns a lazy DataFrame; nothing runs until the caller acts on it,
-except where a job must write (snapshots, streams) or iterate (graph closure).
+except where a job must write (curated tables, streams) or iterate (graph closure).
 """
 
 from __future__ import annotations
@@ -32,15 +32,16 @@ from procurelens.operators.sketches import approx_distinct, large_suppliers
 from procurelens.plans import insights
 from procurelens.plans import purchase_orders as po_plans
 from procurelens.plans.award_model import award_outcome_model as score_award_outcomes
-from procurelens.plans.refresh import refresh_snapshots
+from procurelens.plans.refresh import PUBLISHED, refresh_tables, rows_written
 from procurelens.plans import requisitions as pr_plans
 from procurelens.plans import scorecard as sc
 from procurelens.plans import sourcing as s2c_plans
 from procurelens.plans import spend as spend_plans
-from procurelens.session import lasting_folder, scratch_root
-from procurelens.sources.snapshots import read_snapshot, write_snapshot
-from procurelens.sources.tables import INPUT_SCHEMAS, read_table, stream_table
+from procurelens.session import lasting_folder, run_folder
+from procurelens.sources.catalog import name_inputs, profile_columns, publish, read_named
+from procurelens.sources.tables import INPUT_SCHEMAS, OUTPUT_SCHEMAS, read_table, stream_table, table_exists
 from procurelens.streaming import (
+    read_spend_totals,
     start_curate_sourcing,
     start_dedupe_po_lines,
     start_po_conversion,
@@ -58,6 +59,10 @@ class _Tables:
             self._read[name] = read_table(self.spark, self.root, name)
         return self._read[name]
 
+    def get(self, name: str) -> DataFrame | None:
+        """The table, or None where it is not delivered."""
+        return self[name] if name in self._read or table_exists(self.spark, self.root, name) else None
+
 
 
 
@@ -315,14 +320,13 @@ def _savings_outlier_flags(t: _Tables) -> DataFrame:
 def _supplier_scorecard(t: _Tables) -> DataFrame:
     return sc.supplier_scorecard(_curate_spend(t), _curate_sourcing(t),
                                  _curate_purchase_orders(t), _curate_requisitions(t),
-                                 t["org_aliases"], t["supplier_lists"])
+                                 t["org_aliases"], t.get("supplier_lists"))
 
 
-# Snapshots -----------------------------------------------------------------------------
+# Published tables: written to a new folder, then read by their catalog name -----------------
 
-def _refresh_all_snapshots(t: _Tables) -> DataFrame:
-    """Rebuild the five tables under the shared scratch folder; rows written per table."""
-    return refresh_snapshots(t.spark, t.root, f"{scratch_root(t.spark)}/procurelens/curated")
+def _publish(t: _Tables, target: str, df: DataFrame) -> DataFrame:
+    return publish(df, PUBLISHED[target], run_folder(t.spark, PUBLISHED[target]), OUTPUT_SCHEMAS[target])
 
 
 # Public queries: each reads its tables once -------------------------------------
@@ -345,7 +349,8 @@ def spend_pareto_suppliers(spark: SparkSession, root: str) -> DataFrame:
 
 def curate_spend(spark: SparkSession, root: str) -> DataFrame:
     """The curated spend table: qualified invoices of the top-90% suppliers with their share."""
-    return _curate_spend(_Tables(spark, root))
+    t = _Tables(spark, root)
+    return _publish(t, "spend", _curate_spend(t))
 
 def coarse_spend_cut(spark: SparkSession, root: str) -> DataFrame:
     """Qualified invoices of the top-90% suppliers when shares are rounded to whole percent."""
@@ -389,7 +394,8 @@ def po_pareto_suppliers(spark: SparkSession, root: str) -> DataFrame:
 
 def curate_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
     """The curated PO table: lines of the top-90% suppliers with canonical names and USD values."""
-    return _curate_purchase_orders(_Tables(spark, root))
+    t = _Tables(spark, root)
+    return _publish(t, "po", _curate_purchase_orders(t))
 
 def po_metrics_by_grain(spark: SparkSession, root: str) -> DataFrame:
     """The scorecard's PO block: distinct POs and clients and total value per grain."""
@@ -409,7 +415,8 @@ def pr_pareto_suppliers(spark: SparkSession, root: str) -> DataFrame:
 
 def curate_requisitions(spark: SparkSession, root: str) -> DataFrame:
     """The curated PR table: stacked rows of the top-90% suppliers with canonical names."""
-    return _curate_requisitions(_Tables(spark, root))
+    t = _Tables(spark, root)
+    return _publish(t, "pr", _curate_requisitions(t))
 
 def pr_metrics_by_grain(spark: SparkSession, root: str) -> DataFrame:
     """The scorecard's PR block: distinct requisitions and clients and total value per grain."""
@@ -425,7 +432,8 @@ def requisition_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 def curate_sourcing(spark: SparkSession, root: str) -> DataFrame:
     """The curated sourcing table: project supplier rows with project summary, contacts and names."""
-    return _curate_sourcing(_Tables(spark, root))
+    t = _Tables(spark, root)
+    return _publish(t, "s2c", _curate_sourcing(t))
 
 def sourcing_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Rows each supplier contributes to the summary-driven project, supplier and contact join."""
@@ -537,15 +545,24 @@ def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return _supplier_scorecard(_Tables(spark, root))
 
 def build_supplier_lists(spark: SparkSession, root: str) -> DataFrame:
-    """The scorecard's supplier lists derived from the curated tables, written as a table."""
-    t, folder = _Tables(spark, root), lasting_folder(spark, "supplier-lists", root)
-    write_snapshot(sc.lists_from_curated(_curate_spend(t), _curate_sourcing(t), _curate_purchase_orders(t),
-                                         _curate_requisitions(t)), folder)
-    return read_snapshot(spark, folder)
+    """The scorecard's supplier lists derived from the curated tables, published as a table."""
+    t = _Tables(spark, root)
+    lists = sc.lists_from_curated(_curate_spend(t), _curate_sourcing(t), _curate_purchase_orders(t), _curate_requisitions(t))
+    return publish(lists, "derived_supplier_lists", run_folder(spark, "supplier-lists"), INPUT_SCHEMAS["supplier_lists"])
+
 
 def refresh_all_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the four curated tables and the scorecard; rows written per table."""
-    return _refresh_all_snapshots(_Tables(spark, root))
+    inputs = {name: read_table(spark, root, name) for name in INPUT_SCHEMAS
+              if name != "supplier_lists" or table_exists(spark, root, name)}
+    return rows_written(refresh_tables(inputs, run_folder(spark, "curated")))
+
+
+def publish_catalog_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the curated tables and the scorecard from inputs read by catalog name; their columns."""
+    name_inputs(spark, root)
+    inputs = {name: read_named(spark, name) for name in INPUT_SCHEMAS}
+    return profile_columns(refresh_tables(inputs, run_folder(spark, "published")))
 
 
 # Streams: each continues where its last run over the same tables stopped, takes in all files
@@ -576,7 +593,7 @@ def stream_spend_supplier_totals(spark: SparkSession, root: str) -> DataFrame:
     base = lasting_folder(spark, "stream-spend-totals", root)
     query = start_spend_totals(stream_table(spark, root, "invoice_spend", FILES_PER_BATCH), f"{base}/totals", f"{base}/checkpoint")
     query.awaitTermination()
-    return read_snapshot(spark, f"{base}/totals")
+    return read_spend_totals(spark, f"{base}/totals")
 
 
 def stream_curate_sourcing(spark: SparkSession, root: str) -> DataFrame:

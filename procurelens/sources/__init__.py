@@ -1,4 +1,4 @@
-"""Reading input tables and writing curated snapshots."""
+"""Reading input tables and publishing curated ones."""
 
 from procurelens.sources.tables import (
     INPUT_SCHEMAS,
@@ -7,15 +7,16 @@ from procurelens.sources.tables import (
     stream_table,
     table_path,
 )
-from procurelens.sources.snapshots import current_snapshot, read_snapshot, write_snapshot
+from procurelens.sources.catalog import name_inputs, name_table, publish, read_named
 
 __all__ = [
     "INPUT_SCHEMAS",
-    "current_snapshot",
-    "read_snapshot",
+    "name_inputs",
+    "name_table",
+    "publish",
+    "read_named",
     "read_table",
     "require_columns",
     "stream_table",
     "table_path",
-    "write_snapshot",
 ]

@@ -8,6 +8,7 @@ reads nothing else.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
@@ -95,6 +96,31 @@ OUTPUT_SCHEMAS: dict[str, StructType] = {
         ("Participated_status", L), ("Participated_Reason", S), ("Award_status", L), ("Award_Reason", S),
         ("Total_awarded_spend_USD", MONEY), ("Project_savings_USD", MONEY), ("Supplier_Contact_Name", S),
         ("Supplier_Contact_Email", S), ("Supplier_Contact_Phone", S), ("Supplier_Contact_Location", S)),
+    "scorecard": _schema(
+        ("Supplier_Name_Normalized", S), *DIMS5, ("is_normalized", BOOL),
+        ("Total_Spend", DBL), ("Spend_Clients_Num", L), ("Average_Spend_per_Client_Num", DBL), ("Spend_Invoice_Num", L),
+        ("Number_of_projects_S2C", L), ("Number_of_clients_projects_exec_S2C", L),
+        *[(name, DBL) for name in (
+            "Total_Spend_S2C", "Total_Addressable_Spend_S2C", "Total_Savings_S2C", "Percentage_Savings_S2C",
+            "Average_Spend_Per_Project_S2C", "Average_Addressable_Spend_Per_Project_S2C")],
+        *[(name, L) for name in (
+            "Incumbent_Projects_Num_S2C", "Incumbent_Awarded_Projects_Num_S2C", "Incumbent_Unawarded_Projects_Num_S2C",
+            "Unincumbent_Invited_Projects_Num_S2C", "Unincumbent_Projects_Num_S2C",
+            "Unincumbent_Awarded_Projects_Num_S2C", "Unincumbent_Unwarded_Projects_Num_S2C")],
+        *[(name, DBL) for name in (
+            "Incumbent_Supplier_Spend_Percentage_S2C", "Incumbent_Awarded_Spend_Percentage_S2C",
+            "Incumbent_Unawarded_Spend_Percentage_S2C", "Unincumbent_Supplier_Spend_Percentage_S2C",
+            "Unincumbent_Awarded_Spend_Percentage_S2C", "Unincumbent_Unawarded_Spend_Percentage_S2C",
+            "Awarded_Invited_Supplier_Percentage_S2C")],
+        *[field for kind in ("PO", "PR") for field in (
+            (f"Total_{kind}_Num_P2P", L), (f"Total_{kind}_Client_Num_P2P", L),
+            (f"Average_{kind}_per_Client_Num_P2P", DBL), (f"Total_{kind}_Value_Num_P2P", DBL))],
+        *[(name, BOOL) for name in ("is_in_S2C", "is_in_Spend", "is_in_P2PPO", "is_in_P2PPR", "is_Outlier")],
+        ("Cumulative_Spend", DBL),
+        *[(name, BOOL) for name in (
+            "is_Incumbent_Outlier", "is_Incumbent_Awarded_Outlier", "is_Incumbent_Unawarded_Outlier",
+            "is_Unincumbent_Outlier", "is_Unincumbent_Awarded_Outlier", "is_Unincumbent_Unawarded_Outlier")],
+        ("Awarded_Projects_Num_S2C", L), ("Invited_Projects_Num_S2C", L)),
 }
 
 
@@ -131,6 +157,17 @@ def require_columns(df: DataFrame, schema: StructType, table: str) -> DataFrame:
     return df.select(*[field.name for field in schema.fields])
 
 
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether the tables folder ``root`` holds table ``name``."""
+    try:
+        spark.read.parquet(table_path(root, name))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
     """Read input table ``name`` from ``root``; checked and projected unless ``check`` is off."""
     df = spark.read.parquet(table_path(root, name))

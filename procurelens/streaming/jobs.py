@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +10,6 @@ from procurelens.operators.currency import PO_COLUMNS
 from procurelens.plans.purchase_orders import convert_po_values
 from procurelens.plans.sourcing import curate_sourcing
 from procurelens.plans.spend import AMOUNT, KEY, qualified_with_amount
-from procurelens.sources.snapshots import remove_snapshot, write_snapshot
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -50,14 +49,12 @@ def start_dedupe_po_lines(lines: DataFrame, sink: str, checkpoint: str,
 
 
 def start_spend_totals(invoices: DataFrame, table: str, checkpoint: str,
-                       trigger: dict | None = None, keep: int = 2) -> StreamingQuery:
+                       trigger: dict | None = None) -> StreamingQuery:
     """Keep qualified invoice counts and spend per supplier up to date in ``table``.
 
-    Per-supplier totals are streaming state. After every micro-batch the full result is
-    published as a new snapshot of ``table`` (see ``procurelens.sources.snapshots``), so
-    a batch replayed after a restart publishes the same content again. Of the snapshots
-    this query run wrote, only the newest ``keep`` are kept; earlier runs' snapshots are
-    never touched.
+    Per-supplier totals are streaming state. Every micro-batch appends the new totals of the suppliers
+    it changed, marked with its number; ``read_spend_totals`` takes each supplier's newest. A
+    batch repeated after a restart appends the same totals again, which changes nothing.
     """
     _keep_state_on_disk(invoices)
     facts = qualified_with_amount(invoices).where(F.col(KEY).isNotNull())
@@ -66,20 +63,21 @@ def start_spend_totals(invoices: DataFrame, table: str, checkpoint: str,
         F.count(AMOUNT).alias("parsed_rows"),
         F.sum(AMOUNT).alias("_total"))
 
-    written: list[str] = []
+    def append(batch: DataFrame, batch_id: int) -> None:
+        (batch.select(KEY, "invoice_rows", "parsed_rows",
+                      F.coalesce(F.col("_total"), F.lit(0)).cast("double").alias("total_spend"),
+                      F.lit(batch_id).cast("long").alias("batch")).write.mode("append").parquet(table))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        written.append(write_snapshot(
-            batch.select(KEY, "invoice_rows", "parsed_rows",
-                         F.coalesce(F.col("_total"), F.lit(0)).cast("double").alias("total_spend")),
-            table))
-        while len(written) > max(keep, 1):
-            remove_snapshot(batch.sparkSession, written.pop(0))
-
-    return (totals.writeStream.outputMode("complete").foreachBatch(publish)
+    return (totals.writeStream.outputMode("update").foreachBatch(append)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
+def read_spend_totals(spark: SparkSession, table: str) -> DataFrame:
+    """The newest totals of every supplier in a table that ``start_spend_totals`` keeps."""
+    newest = F.max_by(F.struct("invoice_rows", "parsed_rows", "total_spend"), "batch")
+    return spark.read.parquet(table).groupBy(KEY).agg(newest.alias("newest")).select(KEY, "newest.*")
+
+
 def start_curate_sourcing(detail: DataFrame, summary: DataFrame, contacts: DataFrame,
                           aliases: DataFrame, sink: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:

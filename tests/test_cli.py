@@ -2,11 +2,12 @@
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from procurelens.__main__ import _query_names, main
 from procurelens.operators.rows import sort_rows
-from procurelens.sources.snapshots import read_snapshot
 from tests.conftest import tables_dir
 
 
@@ -17,12 +18,13 @@ def test_list_names_every_query(capsys):
     assert len(out.strip().splitlines()) == len(_query_names())
 
 
-def test_run_writes_a_snapshot(spark, scratch, capsys):
+def test_run_writes_to_a_new_folder_only(spark, scratch):
     target = os.path.join(scratch, "rates")
     main(["run", "latest_rates", "--tables", tables_dir("sf0.001"), "--out", target])
-    main(["run", "latest_rates", "--tables", tables_dir("sf0.001"), "--out", target])
-    assert read_snapshot(spark, target).count() == 10
-    assert sorted(os.listdir(target)) == ["snapshot-000001", "snapshot-000002"]
+    assert spark.read.parquet(target).count() == 10
+    with pytest.raises(AnalysisException):
+        main(["run", "latest_rates", "--tables", tables_dir("sf0.001"), "--out", target])
+    assert spark.read.parquet(target).count() == 10
 
 
 def test_sort_rows_puts_nulls_last(spark):

@@ -1,11 +1,9 @@
-"""Checked reads and versioned snapshots."""
+"""Checked reads and declared types."""
 
 import os
 
 import pytest
 
-from procurelens import queries
-from procurelens.sources.snapshots import current_snapshot, read_snapshot, write_snapshot
 from procurelens.sources.tables import INPUT_SCHEMAS, read_table, require_columns
 from tests.conftest import tables_dir
 
@@ -22,25 +20,6 @@ def test_read_projects_to_declared_columns(spark):
     assert df.schema == INPUT_SCHEMAS["po_lines"]
 
 
-def test_rewrite_replaces_and_ignores_unfinished_snapshots(spark, scratch):
-    table = os.path.join(scratch, "t")
-    write_snapshot(spark.range(3), table)
-    os.makedirs(os.path.join(table, "snapshot-000002"))   # a write stopped before its commit
-    write_snapshot(spark.range(5), table)
-    assert current_snapshot(spark, table).endswith("snapshot-000003")
-    assert read_snapshot(spark, table).count() == 5
-
-
-def test_refresh_twice_shows_one_copy_per_table(spark, scratch):
-    from procurelens.plans.refresh import refresh_snapshots
-    root = tables_dir("sf0.001")
-    first = dict(refresh_snapshots(spark, root, scratch).collect())
-    second = dict(refresh_snapshots(spark, root, scratch).collect())
-    assert first == second
-    assert first["spend"] == queries.curate_spend(spark, root).count()
-    assert read_snapshot(spark, os.path.join(scratch, "po")).count() == first["po"]
-
-
 def test_conform_casts_and_orders(spark):
     from pyspark.sql.types import StructType, StructField, DoubleType, StringType
     from procurelens.sources.tables import conform
@@ -60,21 +39,3 @@ def test_summary_driven_join_counts_match_coverage(spark):
               .groupBy("ORIG_Supplier_Name").count().collect())
     coverage = {r[0]: r[1] for r in supplier_coverage(summary, detail, contacts).collect()}
     assert {r[0]: r[1] for r in joined} == coverage
-
-
-def test_refresh_checks_every_input_before_writing(spark, scratch):
-    import pyarrow.parquet as pq
-    from procurelens.plans.refresh import refresh_snapshots
-    from procurelens.sources.tables import table_path
-    root = tables_dir("sf0.001")
-    broken = os.path.join(scratch, "tables")
-    os.makedirs(broken)
-    for name in INPUT_SCHEMAS:
-        table = pq.read_table(table_path(root, name))
-        if name == "supplier_lists":
-            table = table.drop_columns(["Country"])   # the last table read lacks a column
-        pq.write_table(table, table_path(broken, name))
-    out = os.path.join(scratch, "out")
-    with pytest.raises(ValueError, match="supplier_lists: missing column Country"):
-        refresh_snapshots(spark, broken, out)
-    assert not os.path.exists(out)

@@ -10,12 +10,12 @@ from procurelens import queries
 from procurelens.plans.purchase_orders import convert_po_values
 from procurelens.plans.sourcing import curate_sourcing
 from procurelens.plans.spend import supplier_totals
-from procurelens.sources.snapshots import read_snapshot
 from procurelens.sources.tables import INPUT_SCHEMAS, read_table, table_path
 from procurelens.streaming import (
     start_curate_sourcing,
     start_dedupe_po_lines,
     start_po_conversion,
+    read_spend_totals,
     start_spend_totals,
 )
 from tests.compare import assert_same_rows
@@ -96,11 +96,12 @@ def test_spend_totals_keep_state_across_restart(spark, scratch):
     start_spend_totals(_stream(spark, "invoice_spend", incoming), table, ckpt).awaitTermination()
     invoices = spark.read.schema(INPUT_SCHEMAS["invoice_spend"]).parquet(*files)
     expected = supplier_totals(invoices).collect()
-    got = read_snapshot(spark, table).collect()
+    got = read_spend_totals(spark, table).collect()
     assert_same_rows([tuple(r) for r in got], [tuple(r) for r in expected])
-    # the first run's snapshots stay; the second run kept only its newest two
-    snapshots = sorted(n for n in os.listdir(table) if n.startswith("snapshot-"))
-    assert len(snapshots) == 4
+    # a batch written again after a restart changes nothing
+    newest = spark.read.parquet(table).where("batch = (SELECT max(batch) FROM parquet.`%s`)" % table)
+    spark.createDataFrame(newest.collect(), newest.schema).write.mode("append").parquet(table)
+    assert_same_rows([tuple(r) for r in read_spend_totals(spark, table).collect()], [tuple(r) for r in expected])
 
 
 def test_curate_sourcing_stream_matches_batch(spark, scratch):
