@@ -29,7 +29,8 @@ from procurelens.operators.metrics import award_invite_rate as award_rate_block
 from procurelens.operators.rows import blank_name_counts, profile
 from procurelens.operators.sourcing import award_rate_by_client as client_award_rate
 from procurelens.operators.sketches import approx_distinct, large_suppliers
-from procurelens.plans import insights
+from procurelens.operators.name_search import suggest_aliases as closest_canonical_names
+from procurelens.plans import insights, suppliers
 from procurelens.plans import purchase_orders as po_plans
 from procurelens.plans.award_model import award_outcome_model as score_award_outcomes
 from procurelens.plans.refresh import PUBLISHED, refresh_tables, rows_written
@@ -676,3 +677,30 @@ def supplier_price_variance(spark: SparkSession, root: str) -> DataFrame:
     """PO line values per canonical supplier and subcategory, and their spread across clients."""
     t = _Tables(spark, root)
     return insights.supplier_price_variance(t["po_lines"], t["org_aliases"], t["fx_rates"])
+
+
+# Suppliers across sources ----------------------------------------------------------------
+
+def suggest_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """For raw names the alias table does not know, the closest canonical names by spelling."""
+    t = _Tables(spark, root)
+    return closest_canonical_names(_supplier_name_map(t).select("raw_name"), _clean_aliases(t))
+
+
+def supplier_master(spark: SparkSession, root: str) -> DataFrame:
+    """One record per supplier: its spellings, clients and main dimensions across all sources."""
+    t = _Tables(spark, root)
+    return suppliers.supplier_master(t["invoice_spend"], t["po_lines"], _stacked_requisitions(t), t["sourcing_suppliers"],
+                                     t["sourcing_projects"], t["org_aliases"])
+
+
+def supplier_shortlist(spark: SparkSession, root: str) -> DataFrame:
+    """For each project in progress, the ten best suppliers by award record that are not in it yet."""
+    t = _Tables(spark, root)
+    return suppliers.supplier_shortlist(t["sourcing_projects"], t["sourcing_suppliers"], t["org_aliases"])
+
+
+def award_compliance(spark: SparkSession, root: str) -> DataFrame:
+    """Order value per client and subcategory that goes to the winners of its awards, and to others."""
+    t = _Tables(spark, root)
+    return suppliers.award_compliance(t["sourcing_suppliers"], t["sourcing_projects"], t["po_lines"], t["fx_rates"], t["org_aliases"])
