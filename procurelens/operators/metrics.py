@@ -105,13 +105,12 @@ def _flag(predicate: str) -> Column:
     return F.coalesce(F.expr(predicate), F.lit(False))
 
 
-def sourcing_per_project(facts: DataFrame) -> DataFrame:
-    """One row per grain and project: sums, cohort row counts and cohort sums.
+def sourcing_sums(facts: DataFrame) -> DataFrame:
+    """One row per grain, project and client: sums, cohort row counts and cohort sums.
 
-    Grouping by project first turns every distinct-project count of the scorecard
-    into a plain sum at the grain, so one shuffle serves all of them.
+    All sourcing metrics, exact distinct counts of projects and clients included, follow from these
+    rows, so the curated rows are read once.
     """
-    project = F.col("ProjectID")
     aggs = [
         _exact_sum(F.col("Total_Spend_Project_USD")).alias("_spend"),
         _exact_sum(F.col("Addressable_Spend_USD")).alias("_addressable"),
@@ -127,7 +126,7 @@ def sourcing_per_project(facts: DataFrame) -> DataFrame:
             _exact_sum(F.when(_flag(predicate), F.col("Project_savings_USD"))).alias(f"_s{i}_savings"),
             _exact_sum(F.when(_flag(predicate), F.col("Addressable_Spend_USD"))).alias(f"_s{i}_addressable"),
         ]
-    return facts.groupBy(*GRAIN, project).agg(*aggs)
+    return facts.groupBy(*GRAIN, "ProjectID", "ClientID").agg(*aggs)
 
 
 def _project_count(rows: Column, known_project: Column) -> Column:
@@ -135,12 +134,14 @@ def _project_count(rows: Column, known_project: Column) -> Column:
     return F.when(F.sum(rows) > 0, count).cast("long")
 
 
-def sourcing_blocks(facts: DataFrame, per_project: DataFrame | None = None) -> DataFrame:
+def sourcing_blocks(sums: DataFrame) -> DataFrame:
     """All per-grain sourcing metrics: totals, ratios, cohort counts, ratios and outliers.
 
-    ``per_project`` may pass in ``sourcing_per_project(facts)`` when it is shared.
+    ``sums`` are the rows of ``sourcing_sums``. Adding them up per project first turns every distinct
+    count of projects into a plain sum.
     """
-    per_project = per_project if per_project is not None else sourcing_per_project(facts)
+    added = [c for c in sums.columns if c.startswith("_") and c not in ("_awarded", "_invited")]
+    per_project = sums.groupBy(*GRAIN, "ProjectID").agg(*[F.sum(c).alias(c) for c in added])
     known = F.col("ProjectID").isNotNull()
     aggs = [
         F.count("ProjectID").alias("Number_of_projects_S2C"),
@@ -155,7 +156,7 @@ def sourcing_blocks(facts: DataFrame, per_project: DataFrame | None = None) -> D
                  F.sum(f"_s{i}_savings").alias(f"_s{i}_savings"),
                  F.sum(f"_s{i}_addressable").alias(f"_s{i}_addressable")]
     grain = per_project.groupBy(*GRAIN).agg(*aggs)
-    clients = facts.groupBy(*GRAIN).agg(F.count_distinct("ClientID").alias("Number_of_clients_projects_exec_S2C"))
+    clients = sums.groupBy(*GRAIN).agg(F.count_distinct("ClientID").alias("Number_of_clients_projects_exec_S2C"))
 
     cohort_columns = []
     for i, (ratio, outlier, _) in enumerate(SAVINGS_COHORTS):
@@ -186,15 +187,13 @@ SOURCING_TOTAL_COLUMNS = [
     "Average_Spend_Per_Project_S2C", "Average_Addressable_Spend_Per_Project_S2C"]
 
 
-def award_invite_rate(facts: DataFrame, per_project: DataFrame | None = None) -> DataFrame:
+def award_invite_rate(sums: DataFrame) -> DataFrame:
     """Awarded over invited distinct projects per supplier and subcategory.
 
     Only (supplier, subcategory) pairs with an award appear. The invited count is NULL
-    when there is none, and the rate may exceed 1. Built on the per-project rows of
-    ``sourcing_per_project``, so it shares that shuffle with the other sourcing blocks.
+    when there is none, and the rate may exceed 1. ``sums`` are the rows of ``sourcing_sums``.
     """
-    per_project = per_project if per_project is not None else sourcing_per_project(facts)
-    per_project = (per_project.where(F.col("ProjectID").isNotNull())
+    per_project = (sums.where(F.col("ProjectID").isNotNull())
                    .groupBy("Supplier_Name_Normalized", "Subcategory", "ProjectID")
                    .agg(F.max("_awarded").alias("_aw"), F.max("_invited").alias("_inv")))
     pairs = (per_project.groupBy("Supplier_Name_Normalized", "Subcategory")

@@ -30,6 +30,8 @@ _BUCKET = "_bucket"
 # the zero-share suppliers, buckets after them.
 _FRONT, _ZERO, _BACK = 100, 200, 300
 ZERO_SPREAD = 1024
+# Join keys over which the facts of one supplier are dealt.
+JOIN_SPREAD = 16
 
 
 def supplier_weights(facts: DataFrame, key: str, amount: str | None = None,
@@ -101,7 +103,17 @@ def pareto_cut(weights: DataFrame, key: str, weight: str = "weight",
             .where(named))
 
 
-def keep_top(facts: DataFrame, cut: DataFrame, key: str, share_name: str | None = None) -> DataFrame:
-    """Fact rows of the kept suppliers of ``cut``, with the share as ``share_name`` if given."""
-    kept = cut.where("kept").select(key, *([F.col("share").alias(share_name)] if share_name else []))
-    return facts.join(kept, key, "inner" if share_name else "left_semi")
+def spread_join(facts: DataFrame, lookup: DataFrame, key: str, by: list[str], how: str = "inner") -> DataFrame:
+    """Join facts to a small table on ``key`` without gathering a frequent key's facts on one task.
+
+    The facts of a key are dealt over ``JOIN_SPREAD`` join keys by a hash of the columns ``by``, and
+    each row of ``lookup`` stands under all of them, so every fact meets the same rows as in a plain join.
+    """
+    dealt = facts.withColumn("_part", F.pmod(F.xxhash64(*by), F.lit(JOIN_SPREAD)).cast("int"))
+    copies = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SPREAD - 1))))
+    return dealt.join(copies, [key, "_part"], how).drop("_part")
+
+
+def kept_shares(cut: DataFrame, key: str, share_name: str) -> DataFrame:
+    """The kept suppliers of ``cut`` with their share as ``share_name``."""
+    return cut.where("kept").select(key, F.col("share").alias(share_name))

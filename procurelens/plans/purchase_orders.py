@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from procurelens.operators.aliases import normalize_names
 from procurelens.operators.currency import PO_COLUMNS, convert_currency, rate_asof_lookup
-from procurelens.operators.pareto import keep_top, pareto_cut, supplier_weights
+from procurelens.operators.pareto import kept_shares, pareto_cut, spread_join, supplier_weights
 from procurelens.operators.rows import duplicate_rows
 
 RAW = "Supplier_Name_Original"
@@ -40,16 +40,20 @@ def pareto_suppliers(po: DataFrame) -> DataFrame:
     return po_cut(po).select(RAW, F.col("weight").alias("po_rows"), "share", "running_share", "kept")
 
 
-def curate_purchase_orders(po: DataFrame, aliases: DataFrame, rates: DataFrame,
-                           threshold: float = 90.0) -> DataFrame:
-    """PO lines of the top suppliers with canonical names, USD values and their share.
+def join_kept_suppliers(po: DataFrame, aliases: DataFrame, threshold: float = 90.0) -> DataFrame:
+    """PO lines of the top suppliers with their share and canonical names.
 
-    The cut runs on raw names, before the alias lookup; only the kept lines are then
-    normalized and converted.
+    The cut runs on raw names, and the kept ones are looked up in the aliases before they
+    meet the lines, so the lines are joined once.
     """
-    kept = keep_top(po, po_cut(po, threshold), RAW, "PO_Count_Percentage")
-    named = normalize_names(kept, RAW, aliases, "Supplier_Name_Normalized")
-    return convert_currency(named, rates).select(*CURATED_PO_COLUMNS)
+    kept = kept_shares(po_cut(po, threshold), RAW, "PO_Count_Percentage")
+    return spread_join(po, normalize_names(kept, RAW, aliases, "Supplier_Name_Normalized"), RAW, ["PO_Number"])
+
+
+def curate_purchase_orders(po: DataFrame, aliases: DataFrame, rates: DataFrame,
+                           threshold: float = 90.0) -> DataFrame:
+    """PO lines of the top suppliers with canonical names, USD values and their share."""
+    return convert_currency(join_kept_suppliers(po, aliases, threshold), rates).select(*CURATED_PO_COLUMNS)
 
 
 def usd_by_supplier(po: DataFrame, aliases: DataFrame, rates: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelens.operators.aliases import normalize_names
-from procurelens.operators.pareto import keep_top, pareto_cut, supplier_weights
+from procurelens.operators.pareto import kept_shares, pareto_cut, spread_join, supplier_weights
 from procurelens.operators.rows import duplicate_rows, ordered_sample, stack_by_name
 
 RAW = "Supplier_Name_Original"
@@ -34,10 +34,13 @@ def pareto_suppliers(headers: DataFrame, details: DataFrame) -> DataFrame:
 
 def curate_requisitions(headers: DataFrame, details: DataFrame, aliases: DataFrame,
                         threshold: float = 90.0) -> DataFrame:
-    """Stacked requisition rows of the top suppliers with canonical names and their share."""
+    """Stacked requisition rows of the top suppliers with canonical names and their share.
+
+    The kept names are looked up in the aliases before they meet the rows, so the rows are joined once.
+    """
     stacked = stacked_requisitions(headers, details)
-    kept = keep_top(stacked, pr_cut(stacked, threshold), RAW, "PR_Count_Percentage")
-    named = normalize_names(kept, RAW, aliases, "Supplier_Name_Normalized")
+    kept = kept_shares(pr_cut(stacked, threshold), RAW, "PR_Count_Percentage")
+    named = spread_join(stacked, normalize_names(kept, RAW, aliases, "Supplier_Name_Normalized"), RAW, ["PR_Number"])
     return (named.withColumn("Value_PR_USD", F.col("Value_PR_USD").cast("double"))
             .select(*CURATED_PR_COLUMNS))
 

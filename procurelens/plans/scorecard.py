@@ -24,9 +24,10 @@ from procurelens.operators.metrics import (
     pr_block,
     sourcing_blocks,
     sourcing_facts,
-    sourcing_per_project,
+    sourcing_sums,
     spend_block,
 )
+from procurelens.session import materialize
 
 NAME = "Supplier_Name_Normalized"
 # Supplier list names in the stacked supplier_lists table and the presence flag of each.
@@ -142,16 +143,16 @@ def supplier_scorecard(spend: DataFrame, s2c: DataFrame, po: DataFrame, pr: Data
     labelled = (spine.where(F.col(NAME).isNotNull())
                 .withColumn("_label", label_blank(F.col(NAME)))
                 .where(invalid_name_reason(F.col("_label")).isNull()))
-    facts = sourcing_facts(s2c)
-    per_project = sourcing_per_project(facts)
-    sourcing = sourcing_blocks(facts, per_project)
+    # Three blocks read these rows, each with other columns; written once, they are computed once.
+    sums = materialize(sourcing_sums(sourcing_facts(s2c)), "sourcing-sums")
+    sourcing = sourcing_blocks(sums)
     name_flags = normalized_flags(spine, aliases).join(presence_flags(spine, lists, aliases), NAME)
 
     # Name-level and (supplier, subcategory)-level columns join the narrow spine first,
     # so only the spine is repartitioned for them; the grain blocks then join on the
     # grain, which their aggregations are already partitioned by.
     keyed = (labelled
-             .join(award_invite_rate(facts, per_project), [NAME, "Subcategory"], "left")
+             .join(award_invite_rate(sums), [NAME, "Subcategory"], "left")
              .join(name_flags, NAME, "left"))
     joined = (keyed
               .join(spend_block(spend), GRAIN, "left")

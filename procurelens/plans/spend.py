@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.functions.amounts import is_unparseable, parse_amount
-from procurelens.operators.pareto import keep_top, pareto_cut, supplier_weights
+from procurelens.operators.pareto import kept_shares, pareto_cut, spread_join, supplier_weights
 
 # The quality flags an invoice must carry, compared exactly (a NULL flag fails).
 QUALITY_FLAGS = {
@@ -30,6 +30,7 @@ SPEND_NAMES = {
 SPEND_COLUMNS = list(SPEND_NAMES.values())
 KEY = "Supplier_Name_Normalized"
 AMOUNT = "_amount"
+SPREAD_BY = ["Client_ID", "Spend"]  # tells a supplier's invoices apart, and every consumer reads both
 
 
 def qualified_with_amount(invoices: DataFrame) -> DataFrame:
@@ -81,11 +82,11 @@ def curate_spend(invoices: DataFrame, threshold: float = 90.0) -> DataFrame:
     """Qualified invoices of the top suppliers with each supplier's ``Spend_Percentage``."""
     facts = qualified_with_amount(invoices)
     cut = spend_cut(facts, threshold=threshold)
-    return keep_top(facts, cut, KEY, "Spend_Percentage").select(*SPEND_COLUMNS, "Spend_Percentage")
+    return spread_join(facts, kept_shares(cut, KEY, "Spend_Percentage"), KEY, SPREAD_BY).select(*SPEND_COLUMNS, "Spend_Percentage")
 
 
 def coarse_spend_cut(invoices: DataFrame, threshold: float = 90.0) -> DataFrame:
     """As ``curate_spend`` with shares rounded to whole percent and no share column."""
     facts = qualified_with_amount(invoices)
     cut = spend_cut(facts, digits=0, threshold=threshold)
-    return keep_top(facts, cut, KEY).select(*SPEND_COLUMNS)
+    return spread_join(facts, kept_shares(cut, KEY, "share"), KEY, SPREAD_BY, "left_semi").select(*SPEND_COLUMNS)

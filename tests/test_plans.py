@@ -21,7 +21,11 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("name", BATCH_QUERIES)
 def test_no_python_evaluation(spark, name):
-    plan = plan_text(getattr(queries, name)(spark, ROOT))
+    # The curated tables' queries return written rows; what matters is the plan that makes them.
+    rows = (getattr(queries, f"_{name}")(queries._Tables(spark, ROOT)) if name.startswith("curate_")
+            else getattr(queries, name)(spark, ROOT))
+    plan = plan_text(rows)
+    assert "Join" in plan or "Aggregate" in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "FlatMapGroupsInPandas" not in plan
 
 
@@ -71,3 +75,35 @@ def test_scorecard_columns_and_flags(spark):
     nulls = card.select(*[F.count_if(F.col(c).isNull()).alias(c) for c in flags]).first()
     assert all(v == 0 for v in nulls)
     assert card.where(F.col("Supplier_Name_Normalized").isNull() | (F.col("Supplier_Name_Normalized") == "")).count() == 0
+
+
+@pytest.mark.parametrize("job", ["spend", "requisitions", "orders"])
+def test_no_task_gets_all_rows_of_a_large_supplier(spark, scratch, job):
+    """Four files, a supplier with half of all rows, and no table small enough to broadcast."""
+    from procurelens.plans import purchase_orders, requisitions, spend
+    from procurelens.sources.tables import INPUT_SCHEMAS, read_table
+    table, key, out, document = {
+        "spend": ("invoice_spend", "NORMALIZED_SUPPLIER_NAME", "Supplier_Name_Normalized", "TOTAL_SPEND"),
+        "requisitions": ("pr_headers", "Supplier_Name_Original", "Supplier_Name_Original", "PR_Number"),
+        "orders": ("po_lines", "Supplier_Name_Original", "Supplier_Name_Original", "PO_Number")}[job]
+    rows = read_table(spark, ROOT, table).withColumn("n", F.monotonically_increasing_id())
+    rows = rows.withColumns({key: F.when(F.col("n") % 2 == 0, "Hot Supplier").otherwise(F.col(key)), document: (F.col("n") % 5000).cast("string")})
+    rows.drop("n").repartition(4).write.parquet(f"{scratch}/{table}.parquet")
+    hot = read_table(spark, scratch, table)
+    # Small partitions would be merged into one task; at real sizes they are not.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        if job == "spend":
+            kept = spend.curate_spend(hot, threshold=99.9)
+        else:
+            aliases = read_table(spark, ROOT, "org_aliases")
+            kept = (requisitions.curate_requisitions(hot, spark.createDataFrame([], INPUT_SCHEMAS["pr_details"]), aliases) if job == "requisitions"
+                    else purchase_orders.join_kept_suppliers(hot, aliases))
+        tasks = [row["count"] for row in kept.where(F.col(out) == "Hot Supplier").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(tasks) > 1000 and max(tasks) <= sum(tasks) / 2
