@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.operators.components import connected_components
-from procurelens.session import scratch_root
+from procurelens.session import materialize
 
 CANONICAL = "ORG_NAME"
 VARIATION = "ORG_NAME_VARIATION"
@@ -70,49 +70,59 @@ def match_rates(facts: DataFrame, name: str, aliases: DataFrame, source: str) ->
     ).select(F.lit(source).alias("source"), "rows", "named_rows", "matched_rows")
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _jump(single: DataFrame) -> DataFrame:
+    """Where each name ends up that leads to one other only, and after how many links.
+
+    ``single`` holds ``node``, ``to`` and ``hops``. Every round doubles the links a name has followed, so after
+    as many rounds as the number of names has binary digits only names led into a cycle still
+    stand at one that leads on; these are left out.
+    """
+    jumps = materialize(single, "alias-jumps")
+    for _ in range(jumps.count().bit_length()):
+        onward = jumps.select(F.col("node").alias("to"), F.col("to").alias("further"), F.col("hops").alias("more"))
+        followed = materialize(jumps.join(onward, "to", "left").select("node", "to", "hops", "further", "more"), "alias-jumps")
+        jumps = followed.select("node", F.coalesce("further", "to").alias("to"), (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops"))
+        if followed.where(F.col("further").isNotNull()).isEmpty():
+            break
+    return jumps.join(single.select(F.col("node").alias("to")), "to", "left_anti")
+
+
+def _fewest(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("node", "to").agg(F.min("hops").alias("hops"))
 
 
 def alias_chain_closure(aliases: DataFrame) -> DataFrame:
     """Follow variation-to-canonical links to the names that link nowhere further.
 
-    Breadth-first search run as one join per hop, all variations at once: a
-    (variation, name) pair is first reached along a shortest path, and pairs already
-    reached are never expanded again, so cycles end. Returns ``variation``,
-    ``terminal_name`` and ``hops``. Variations that reach only cycles give no row.
+    Returns ``variation``, ``terminal_name`` and ``hops``, the links on a shortest way. Variations
+    that reach only cycles give no row. Chains of names with one successor are followed by doubling;
+    only between the names with several are ways compared, by doubling as well. So the number of
+    rounds grows with the logarithm of the longest chain, and no name's way is kept link by link.
     """
-    edges = _checkpoint(
+    edges = materialize(
         clean_aliases(aliases).where(F.col(CANONICAL) != F.col(VARIATION))
-        .select(F.col(VARIATION).alias("src"), F.col(CANONICAL).alias("dst")).distinct())
-    linked = edges.select(F.col("src").alias("node")).distinct()
-
-    frontier = edges.select(F.col("src").alias("start"), F.col("dst").alias("node"),
-                            F.lit(1).cast("long").alias("hops"))
-    visited = _checkpoint(
-        frontier.select("start", "node")
-        .unionByName(edges.select(F.col("src").alias("start"), F.col("src").alias("node")))
-        .distinct())
-    frontier = _checkpoint(frontier)
-    found = []
-    while True:
-        found.append(frontier.join(linked, "node", "left_anti"))
-        step = (frontier.join(linked, "node", "left_semi")
-                .join(edges, F.col("node") == F.col("src"))
-                .select("start", F.col("dst").alias("node"), (F.col("hops") + 1).alias("hops"))
-                .distinct()
-                .join(visited, ["start", "node"], "left_anti"))
-        step = _checkpoint(step)
-        if step.isEmpty():
-            break
-        visited = _checkpoint(visited.unionByName(step.select("start", "node")))
-        frontier = step
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    return result.select(F.col("start").alias("variation"),
-                         F.col("node").alias("terminal_name"), "hops")
+        .select(F.col(VARIATION).alias("node"), F.col(CANONICAL).alias("to"), F.lit(1).cast("long").alias("hops")).distinct(), "alias-links")
+    successors = edges.groupBy("node").agg(F.count(F.lit(1)).alias("successors"))
+    forks = successors.where("successors > 1").select("node")
+    jumps = materialize(_jump(edges.join(forks, "node", "left_anti")), "alias-jumps")
+
+    # From each fork to whatever its successors lead to: a fork or a name without successors.
+    onward = jumps.select(F.col("node").alias("to"), F.col("to").alias("end"), F.col("hops").alias("more"))
+    dead_ends = successors.where("successors = 1").select(F.col("node").alias("to"))
+    stops = _fewest(edges.join(forks, "node", "left_semi").join(onward, "to", "left")
+                    .select("node", F.coalesce("end", "to").alias("to"), (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops"))
+                    .join(dead_ends, "to", "left_anti"))
+    ways = materialize(stops, "alias-ways")
+    state = None
+    while state != (state := tuple(ways.agg(F.count(F.lit(1)), F.sum("hops")).first())):
+        onward = ways.select(F.col("node").alias("to"), F.col("to").alias("end"), F.col("hops").alias("more"))
+        longer = ways.join(onward, "to").select("node", F.col("end").alias("to"), (F.col("hops") + F.col("more")).alias("hops"))
+        ways = materialize(_fewest(ways.unionByName(longer)), "alias-ways")
+
+    final = ways.select(F.col("node").alias("to"), F.col("to").alias("end"), F.col("hops").alias("more"))
+    through = jumps.join(final, "to").select("node", F.col("end").alias("to"), (F.col("hops") + F.col("more")).alias("hops"))
+    found = _fewest(jumps.unionByName(ways).unionByName(through)).join(successors.select(F.col("node").alias("to")), "to", "left_anti")
+    return found.select(F.col("node").alias("variation"), F.col("to").alias("terminal_name"), "hops")
 
 
 def name_clusters(aliases: DataFrame) -> DataFrame:

@@ -1,5 +1,9 @@
 """Alias lookups and alias graphs on hand-built alias tables."""
 
+import random
+
+import pytest
+
 from procurelens.operators.aliases import (
     alias_chain_closure,
     alias_conflicts,
@@ -59,3 +63,30 @@ def test_clusters_follow_long_chains(spark):
     chain = [(f"n{i:04}", f"n{i + 1:04}") for i in range(1000)]
     got = name_clusters(spark.createDataFrame(chain, "ORG_NAME string, ORG_NAME_VARIATION string")).collect()
     assert len(got) == 1001 and {(r.cluster, r.cluster_size) for r in got} == {("n0000", 1001)}
+
+
+def plain_closure(links: list[tuple[str, str]]) -> set[tuple[str, str, int]]:
+    """Breadth-first search from every variation."""
+    following: dict = {}
+    for canonical, variation in links:
+        if canonical != variation:
+            following.setdefault(variation, set()).add(canonical)
+    found = set()
+    for start in following:
+        seen, frontier, hops = {start}, {start}, 0
+        while frontier:
+            found |= {(start, name, hops) for name in frontier if name not in following}
+            frontier = {x for name in frontier for x in following.get(name, ())} - seen
+            seen, hops = seen | frontier, hops + 1
+    return found
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_chain_closure_equals_a_search_from_every_name(spark, seed):
+    """Random links with forks, cycles and self-mappings, and a chain of 70 names."""
+    dice = random.Random(seed)
+    links = [(f"n{dice.randrange(60)}", f"n{dice.randrange(60)}") for _ in range(dice.choice([20, 45, 70]))]
+    links += [(f"c{i + 1}", f"c{i}") for i in range(70)] + [("n3", "c70"), ("x", "y"), ("y", "x"), ("x", "z"), ("s", "s")]
+    rows = alias_chain_closure(spark.createDataFrame(links, "ORG_NAME string, ORG_NAME_VARIATION string")).collect()
+    assert len(rows) == len(set(rows))
+    assert {tuple(row) for row in rows} == plain_closure(links)
