@@ -12,8 +12,10 @@ from procurelens.session import materialize
 
 # The first round takes this many keys of each item, which settles large groups cheaply.
 FIRST_KEYS = 4
-# Leaders per key in each round; keys with more items than led are then compared in full.
+# Leaders per key in each round; what they leave open is then compared in full.
 LEADERS = [1, 1, 256]
+# With a function for the open keys, the leaders that settle large groups are enough.
+FEW_LEADERS = [1, 1]
 # Items of a key that one task compares with the others.
 TOGETHER = 1000
 
@@ -28,7 +30,7 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
 
 def group_similar(items: DataFrame, verify: Callable[[DataFrame], DataFrame],
                   likely: Callable[[Column, Column], Column] | None = None,
-                  finer: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                  among: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Connect items that share a key and pass ``verify``.
 
     ``items`` holds one row per item: ``id`` (long), ``keys`` (array of long) and ``mark``, a
@@ -40,9 +42,9 @@ def group_similar(items: DataFrame, verify: Callable[[DataFrame], DataFrame],
     lower-ranked items of other groups, so a key with n items costs a multiple of n comparisons,
     and next to none once its items are connected.
 
-    Keys with items that never led are then compared in full, between all their groups.
-    ``finer``, if given, keeps that affordable: it takes ``id`` of the items of these keys and
-    returns (``id``, ``keys``) such that any two similar items share one of the new keys.
+    Keys whose other items still lie in several groups are then compared in full. ``among``, if
+    given, keeps that affordable: it takes ``id``, ``group`` and ``mark`` of all items of these
+    keys and returns the pairs (``a``, ``b``) of different groups that may be similar.
 
     Returns (``id``, ``group``) for every item in a group of two or more.
     """
@@ -61,12 +63,15 @@ def group_similar(items: DataFrame, verify: Callable[[DataFrame], DataFrame],
 
     def compare(members: DataFrame, leaders: DataFrame, same: Column) -> None:
         """Verify each leader with the members that ``same`` gives it, and connect the similar ones."""
-        nonlocal groups, tried
         wanted = same & (F.col("leader.group") != F.col("group")) & (F.col("leader.rank") < F.col("rank"))
         if likely:
             wanted &= likely(F.col("leader.mark"), F.col("mark"))
         pairs = members.join(leaders, wanted).select(
             F.greatest("id", "leader.rank.id").alias("a"), F.least("id", "leader.rank.id").alias("b")).distinct()
+        connect(pairs)
+
+    def connect(pairs: DataFrame) -> None:
+        nonlocal groups, tried
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "pairs")
@@ -76,7 +81,7 @@ def group_similar(items: DataFrame, verify: Callable[[DataFrame], DataFrame],
             if not found.isEmpty():
                 groups = materialize(_merged(groups, found), "groups")
 
-    for turn, leaders_per_key in enumerate(LEADERS):
+    for turn, leaders_per_key in enumerate(FEW_LEADERS if among else LEADERS):
         members = placed(F.slice("keys", 1, FIRST_KEYS) if turn == 0 else F.col("keys"))
         part = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(leaders_per_key))
         leaders = materialize(
@@ -90,13 +95,20 @@ def group_similar(items: DataFrame, verify: Callable[[DataFrame], DataFrame],
             .select(F.col("key").alias("led"), "crowded", F.explode("leaders").alias("leader")), "leaders")
         compare(members, leaders, F.col("key") == F.col("led"))
 
+    if among:
+        # A key's leader has met all its other items, so only those can hold an untried pair.
+        heads = leaders.select("led", F.col("leader.rank.id").alias("head"))
+        others = placed(F.col("keys")).join(heads, (F.col("key") == F.col("led")) & (F.col("id") != F.col("head")))
+        open_keys = others.groupBy("led").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+        members = materialize(others.join(open_keys.select("led"), "led", "left_semi")
+                              .select("id", "group", "mark").dropDuplicates(["id"]), "crowded")
+        if not members.isEmpty():
+            connect(among(members))
+        return items.select("id", F.col("id").alias("group")).limit(0) if groups is None else groups
+
     crowded = leaders.where("crowded").select(F.col("led").alias("key")).distinct()
     if not crowded.isEmpty():
         members = placed(F.col("keys")).join(crowded, "key", "left_semi")
-        if finer:
-            keys = finer(materialize(members.select("id").distinct(), "crowded"))
-            members = (members.drop("key").dropDuplicates(["id"])
-                       .join(keys.select("id", F.explode("keys").alias("key")), "id"))
         members = materialize(members, "members")
         sizes = (members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / TOGETHER).cast("int").alias("parts"),
                                             F.min("group").alias("low"), F.max("group").alias("high"))

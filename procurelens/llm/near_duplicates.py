@@ -13,12 +13,12 @@ same characters, NULL counting as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -157,33 +157,48 @@ def differing_samples(one: Column, other: Column) -> Column:
     return total
 
 
-def rare_shingles(texts: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
-    """``id`` and ``keys`` of each text: its rarest shingles, of which similar texts share one.
-
-    All texts order their shingles alike, rare ones first. Texts of this weighted Jaccard
-    similarity have at least that share of either's weight in common, so it cannot all lie
-    in what is left of a text after the keys, which weighs less.
-    """
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def weighted_shingles(texts: DataFrame, rarity: Broadcast) -> DataFrame:
+    """One row per text (``id``) and distinct shingle: ``key``, ``weight`` and the text's ``total`` weight."""
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = buffers(batch.column("text"))
-            sizes, picked = [np.zeros(1, np.int64)], [np.zeros(0, np.uint64)]
+            ids = batch.column("id").to_numpy()
             for lo, hi in pieces(offsets):
                 keys, counts = _shingles(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
-                factor = rarity.value[_cells(keys)].astype(float)
                 text = (keys >> np.uint64(48)).astype(np.int64)
-                order = np.lexsort((keys, -factor, text))
-                keys, text, weights = keys[order], text[order], (counts * factor)[order]
-                total = np.bincount(text, weights, hi - lo)
-                before = np.cumsum(weights) - weights - (np.cumsum(total) - total)[text]
-                chosen = total[text] - before >= similarity * total[text] - 1e-6
-                picked.append(keys[chosen] & _KEY)
-                sizes.append(np.bincount(text[chosen], minlength=hi - lo))
-            ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(picked).view(np.int64)))
-            yield pa.record_batch({"id": batch.column("id"), "keys": lists})
+                weights = counts * rarity.value[_cells(keys)].astype(float)
+                yield pa.record_batch({"id": ids[lo + text], "key": (keys & _KEY).view(np.int64), "weight": weights,
+                                       "total": np.bincount(text, weights, hi - lo)[text]})
+
+    return texts.select("id", "text").mapInArrow(weigh, "id long, key long, weight double, total double")
 
-    return texts.select("id", "text").mapInArrow(pick, "id long, keys array<long>")
+
+def pairs_by_rare_shingles(members: DataFrame, shingles: DataFrame, similarity: float,
+                           likely: Callable[[Column, Column], Column]) -> DataFrame:
+    """Pairs (``a``, ``b``) of ``members`` of different groups that can reach this similarity.
+
+    Each text lists its shingles by the number of members that have them, rare ones first.
+    What two texts share lies at or after their first common shingle, so both must still have
+    enough weight left there. A text with too many shingles of its own thus meets nobody,
+    however crowded its neighbourhood is. No pair of this similarity is lost.
+    """
+    shared = shingles.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    onward = Window.partitionBy("id").orderBy(F.desc("texts"), F.desc("key"))
+    keys = (shingles.join(shared, "key").withColumn("left", F.sum("weight").over(onward) + 1e-6)
+            .where(F.col("left") >= F.col("total") * similarity).select("id", "key", "left", "total")
+            .join(members, "id"))
+    keys = materialize(keys, "rare-shingles")
+    # The largest group of a shingle is only compared with the others, never with itself.
+    largest = (keys.groupBy("key", "group").count().groupBy("key")
+               .agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count(F.lit(1)).alias("groups"))
+               .where("groups > 1").select("key", "largest"))
+    few = keys.join(largest, "key").where(F.col("group") != F.col("largest"))
+    one, other = few.alias("one"), keys.alias("other")
+    enough = (F.col("one.total") + F.col("other.total")) * (similarity / (1 + similarity))
+    met = one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.group") != F.col("other.group"))
+                   & ((F.col("one.id") > F.col("other.id")) | (F.col("other.group") == F.col("one.largest")))
+                   & (F.least("one.left", "other.left") >= enough) & likely(F.col("one.mark"), F.col("other.mark")))
+    return met.select(F.greatest("one.id", "other.id").alias("a"), F.least("one.id", "other.id").alias("b")).distinct()
 
 
 def similar_pairs(pairs: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
@@ -248,10 +263,11 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
                  .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
         return similar_pairs(sides, rarity, similarity)
 
-    def finer(ids: DataFrame) -> DataFrame:
-        return rare_shingles(texts_of(ids), rarity, similarity)
+    def among(members: DataFrame) -> DataFrame:
+        shingles = materialize(weighted_shingles(texts_of(members.select("id")), rarity), "shingles")
+        return pairs_by_rare_shingles(members, shingles, similarity, enough_alike)
 
-    groups = group_similar(items, verify, enough_alike, finer).withColumnRenamed("id", "text_hash")
+    groups = group_similar(items, verify, enough_alike, among).withColumnRenamed("id", "text_hash")
     texts = (rows.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"))
              .join(groups, "text_hash", "left").withColumn("group", F.coalesce("group", "text_hash")))
     heads = texts.groupBy("group").agg(
