@@ -31,7 +31,7 @@ from procurelens.operators.rows import blank_name_counts, profile
 from procurelens.operators.sourcing import award_rate_by_client as client_award_rate
 from procurelens.operators.sketches import approx_distinct, large_suppliers
 from procurelens.operators.name_search import suggest_aliases as closest_canonical_names
-from procurelens.plans import insights, suppliers
+from procurelens.plans import insights, payments, suppliers
 from procurelens.plans import purchase_orders as po_plans
 from procurelens.plans.award_model import award_outcome_model as score_award_outcomes
 from procurelens.plans.refresh import PUBLISHED, refresh_tables, rows_written
@@ -709,3 +709,33 @@ def award_compliance(spark: SparkSession, root: str) -> DataFrame:
     """Order value per client and subcategory that goes to the winners of its awards, and to others."""
     t = _Tables(spark, root)
     return suppliers.award_compliance(t["sourcing_suppliers"], t["sourcing_projects"], t["po_lines"], t["fx_rates"], t["org_aliases"])
+
+
+def duplicate_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices probably booked before under a lower id, to stop or recover double payments."""
+    t = _Tables(spark, root)
+    return payments.duplicate_invoices(t["supplier_invoices"], t["org_aliases"])
+
+
+def invoice_order_match(spark: SparkSession, root: str) -> DataFrame:
+    """Invoiced against ordered value per purchase order, to stop payments above an order or without one."""
+    t = _Tables(spark, root)
+    return payments.invoice_order_match(t["supplier_invoices"], t["po_lines"])
+
+
+def spend_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly invoiced spend per subcategory with the rolling year and its change."""
+    t = _Tables(spark, root)
+    return payments.spend_trend(t["supplier_invoices"])
+
+
+def savings_opportunities(spark: SparkSession, root: str) -> DataFrame:
+    """Subcategories in which a client spends but never sourced, with the savings achieved there by others."""
+    t = _Tables(spark, root)
+    return payments.savings_opportunities(t["invoice_spend"], t["sourcing_projects"], t["sourcing_suppliers"])
+
+
+def bid_rivals(spark: SparkSession, root: str) -> DataFrame:
+    """How often each two suppliers bid in the same projects and who won."""
+    t = _Tables(spark, root)
+    return payments.bid_rivals(t["sourcing_suppliers"], t["org_aliases"])

@@ -124,6 +124,15 @@ OUTPUT_SCHEMAS: dict[str, StructType] = {
 }
 
 
+# Inputs that only some queries read and that not every delivery holds.
+EXTRA_SCHEMAS: dict[str, StructType] = {
+    "supplier_invoices": _schema(
+        ("Invoice_ID", L), ("ClientID", L), ("Invoice_Number", S), ("Invoice_Date", TS), ("Supplier_Name_Original", S),
+        ("PO_Number", S), ("Practice", S), ("Category", S), ("Subcategory", S), ("Region", S), ("Country", S),
+        ("Invoice_Currency", S), ("Invoice_Amount", MONEY), ("Value_Invoice_USD", MONEY)),
+}
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the fields of ``schema`` in order, cast to their declared types."""
     missing = [f.name for f in schema.fields if f.name not in df.columns]
@@ -171,8 +180,9 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
 def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
     """Read input table ``name`` from ``root``; checked and projected unless ``check`` is off."""
     df = spark.read.parquet(table_path(root, name))
-    if check and name in INPUT_SCHEMAS:
-        return require_columns(df, INPUT_SCHEMAS[name], name)
+    schema = INPUT_SCHEMAS.get(name) or EXTRA_SCHEMAS.get(name)
+    if check and schema:
+        return require_columns(df, schema, name)
     return df
 
 

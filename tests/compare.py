@@ -8,12 +8,12 @@ import math
 
 import duckdb
 
-from procurelens.sources.tables import INPUT_SCHEMAS, table_path
+from procurelens.sources.tables import EXTRA_SCHEMAS, INPUT_SCHEMAS, table_path
 
 
 def duckdb_connection(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in INPUT_SCHEMAS:
+    for name in [*INPUT_SCHEMAS, *EXTRA_SCHEMAS]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
     return con
 
