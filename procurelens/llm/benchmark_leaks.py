@@ -1,6 +1,7 @@
 """Benchmark items that occur, exactly or edited, inside documents.
 
-Items are cut into overlapping pieces, so long quotations of part of an item are found too.
+Items are cut into overlapping pieces, so long quotations of part of an item are found too: every quotation of
+120 characters holds a whole piece.
 By the q-gram lemma, a piece of n characters within k edits of a text region shares at least
 n - q + 1 - kq of its q-grams with it, all within k diagonals of each other. For every
 document, shared q-grams are counted in overlapping diagonal bands; only bands that reach
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from procurelens.llm.text_arrays import PUNCTUATION, WHITE_SPACE, buffers, mix, pieces
 
 Q = 12
-PIECE, STRIDE = 200, 100
+PIECE, STRIDE = 80, 40
 EDIT_SHARE = 0.05
 # Items searched for at once; bounds the index that a task holds to tens of megabytes.
 ITEMS_TOGETHER = 4096
@@ -113,7 +114,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Every row with ``leaks``: the (``item_id``, ``edits``) of benchmark items found in it.
 
-    An item counts when it, or any 200-byte piece of a longer one, occurs with at most 5%
+    An item counts when it, or any 80-byte piece of a longer one, occurs with at most 5%
     edits; ``edits`` is that of its closest piece. NULL texts hold nothing; items that are
     NULL or shorter than 12 bytes are not searched for, as they occur by chance. A column
     named ``leaks`` is replaced. All documents are searched for all items, 4,096 items at a

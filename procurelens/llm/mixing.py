@@ -119,7 +119,11 @@ def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.5, most_pa
     # After its whole passes each source gives the parts that fit its target, then a few
     # later documents, each the one whose words come nearest to what is missing.
     same = F.col("_source").eqNullSafe(F.col("source"))
-    part = F.floor(F.col("_place") / float(PLACES) * F.col("blocks") * PARTS).cast("long")
+
+    def part_of(blocks: str) -> Column:
+        return F.floor(F.col("_place") / float(PLACES) * F.col(blocks) * PARTS).cast("long")
+
+    part = part_of("blocks")
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("part"))
     ends = (slim.join(plan, same).groupBy("source", "need", part.alias("part")).agg(F.sum("size").alias("words"))
             .withColumn("upto", upto).where(F.col("upto") <= F.col("need"))
@@ -148,17 +152,18 @@ def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.5, most_pa
                  lambda s: F.array_repeat(s["shard"], s["count"].cast("int")))).alias("shards")))
     plan = materialize(
         plan.drop("_source").withColumn("rank", F.row_number().over(Window.orderBy(F.col("source").isNull(), "source")) - 1)
-        .join(dealt, "rank").select(F.col("source").alias("_source"), "source_size", "target", "passes", "blocks",
-                                    "parts", "fillers", "quota", "shards"), "mixture")
+        .join(dealt, "rank").select("source_size", "target", *[
+            F.col(c).alias(f"_{c}") for c in ("source", "passes", "blocks", "parts", "fillers", "quota", "shards")]), "mixture")
+    part = part_of("_blocks")
 
     def placed(copy: Column) -> Column:
-        block = copy * F.col("blocks") + F.floor(part / PARTS)
-        turn = F.pmod(block * PRIME + seed, F.col("quota"))
-        return F.struct(F.col("shards")[turn.cast("int")].alias("shard"),
+        block = copy * F.col("_blocks") + F.floor(part / PARTS)
+        turn = F.pmod(block * PRIME + seed, F.col("_quota"))
+        return F.struct(F.col("_shards")[turn.cast("int")].alias("shard"),
                         F.xxhash64(F.lit(seed), F.col("_place"), copy).alias("position"))
 
-    once_more = (part < F.col("parts")) | F.array_contains("fillers", F.col("_place"))
-    copies = F.col("passes") + once_more.cast("long")
+    once_more = (part < F.col("_parts")) | F.array_contains("_fillers", F.col("_place"))
+    copies = F.col("_passes") + once_more.cast("long")
     mixed = rows.join(plan, F.col(source).eqNullSafe(F.col("_source"))).withColumn("copies", copies)
     return (mixed.withColumn("places", F.transform(
                 F.filter(F.sequence(F.lit(0), F.lit(most_passes)), lambda i: i < F.col("copies")), placed))

@@ -71,14 +71,14 @@ def judge_urls(df: DataFrame, url: str, rules: DataFrame, default: str = "allow"
     lengths = [row.n for row in unique.select("n").distinct().collect()]
     indexes = -(-unique.count() // rules_per_index)
     out = with_url_parts(df.drop("rule", "verdict"), url).withColumns(
-        {"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
+        {"rule": F.lit(None).cast("string"), "verdict": F.lit(default), "_rule_host": F.lit(0)})
     for part in range(indexes):
         some = unique.where(F.pmod(F.xxhash64("rule"), F.lit(indexes)) == part)
         stem = _write_index([(row.rule, row.verdict) for row in some.collect()])
         for name in PARTS:
             context.addFile(f"{stem}-{name}.npy")
         out = out.mapInArrow(_prober(os.path.basename(stem), lengths), out.schema)
-    return out
+    return out.drop("_rule_host")
 
 
 def _prober(stem: str, lengths: list[int]):
@@ -98,15 +98,17 @@ def _prober(stem: str, lengths: list[int]):
             wanted = np.array([xxhash.xxh64_intdigest(k) for k in keys], np.uint64)
             places = np.searchsorted(digests, wanted)
             found = np.flatnonzero((places < len(digests)) & (digests[np.minimum(places, len(digests) - 1)] == wanted)) if len(digests) else []
-            rule, verdict = batch.column("rule").to_pylist(), batch.column("verdict").to_pylist()
+            rule, verdict, hosts = (batch.column(c).to_pylist() for c in ("rule", "verdict", "_rule_host"))
             best = {}
             for i in found:
                 at = int(places[i])
                 while at < len(digests) and digests[at] == wanted[i]:
-                    if texts[ends[at]:ends[at + 1]].tobytes() == keys[i] and ranks[i] > best.get(rows[i], (len(rule[rows[i]] or ""), 0)):
+                    if texts[ends[at]:ends[at + 1]].tobytes() == keys[i] and ranks[i] > best.get(rows[i], (len(rule[rows[i]] or ""), hosts[rows[i]])):
                         best[rows[i]] = ranks[i]
                         rule[rows[i]], verdict[rows[i]] = keys[i].decode(), str(verdicts[at])
+                        hosts[rows[i]] = ranks[i][1]
                     at += 1
             columns = {name: batch.column(name) for name in batch.schema.names}
-            yield pa.record_batch(columns | {"rule": pa.array(rule, pa.string()), "verdict": pa.array(verdict, pa.string())})
+            yield pa.record_batch(columns | {"rule": pa.array(rule, pa.string()), "verdict": pa.array(verdict, pa.string()),
+                                             "_rule_host": pa.array(hosts, pa.int32())})
     return probe
