@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from procurelens.llm.text_arrays import PUNCTUATION, WHITE_SPACE, buffers, mix, pieces
 
 Q = 12
-PIECE, STRIDE = 80, 40
+# Long pieces tell how far a copy was edited; short ones find quotations of part of an item.
+PIECE = 200
+PIECE_LENGTHS = [200, 80]
 EDIT_SHARE = 0.05
 # Items searched for at once; bounds the index that a task holds to tens of megabytes.
 ITEMS_TOGETHER = 4096
@@ -53,6 +55,11 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return mix(head * np.uint64(0x9E3779B97F4A7C15) + tail)
 
 
+def _starts(size: int, length: int) -> list[int]:
+    """Where the pieces of this length start, each half a piece after the one before."""
+    return [*range(0, max(1, size - length), length // 2), *([size - length] if size > length else [])]
+
+
 class PieceIndex:
     """The q-grams of all pieces of a set of items."""
 
@@ -61,8 +68,9 @@ class PieceIndex:
         for item_id, text in items:
             data = np.frombuffer(text.encode(), np.uint8)
             whole = plain_texts(data, np.array([0, len(data)]))[0].tobytes().strip()
-            starts = [*range(0, max(1, len(whole) - PIECE), STRIDE), *([len(whole) - PIECE] if len(whole) > PIECE else [])]
-            self.pieces += [(item_id, whole[s:s + PIECE]) for s in dict.fromkeys(starts) if len(whole) >= Q]
+            if len(whole) >= Q:
+                self.pieces += [(item_id, piece) for piece in dict.fromkeys(
+                    whole[start:start + length] for length in PIECE_LENGTHS for start in _starts(len(whole), length))]
         self.length = np.array([len(p) for _, p in self.pieces], np.int64)
         self.edits = (self.length * EDIT_SHARE).astype(np.int64)
         # Short pieces allow only as many edits as leave some q-grams untouched.
@@ -115,7 +123,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     """Every row with ``leaks``: the (``item_id``, ``edits``) of benchmark items found in it.
 
     An item counts when it, or any 80-byte piece of a longer one, occurs with at most 5%
-    edits; ``edits`` is that of its closest piece. NULL texts hold nothing; items that are
+    edits; ``edits`` is that of the longest, then closest piece found. NULL texts hold nothing; items that are
     NULL or shorter than 12 bytes are not searched for, as they occur by chance. A column
     named ``leaks`` is replaced. All documents are searched for all items, 4,096 items at a
     time; only those are sent to the tasks.
@@ -142,13 +150,15 @@ def _find(batches: Iterator[pa.RecordBatch], text: str, index: PieceIndex) -> It
                 item, words = index.pieces[piece]
                 most = int(index.edits[piece])
                 best = found.setdefault(lo + int(row), {})
-                if best.get(item) != 0:
+                # Of an item's pieces found, the longest and then the closest counts.
+                rank = best.get(item, (0, 0))
+                if (-len(words), 0) < rank:
                     region = body[max(start - most, ends[row]):min(start + len(words) + 3 * most + 2, ends[row + 1])].tobytes()
                     edits = edits_within(words, region, most)
-                    if edits is not None and edits <= best.get(item, most):
-                        best[item] = edits
+                    if edits is not None and (-len(words), edits) < rank:
+                        best[item] = (-len(words), edits)
         leaks = batch.column("leaks").to_pylist()
         for row, items in found.items():
-            leaks[row] = leaks[row] + [{"item_id": i, "edits": e} for i, e in sorted(items.items())]
+            leaks[row] = leaks[row] + [{"item_id": i, "edits": e} for i, (_, e) in sorted(items.items())]
         columns = {name: batch.column(name) for name in batch.schema.names}
         yield pa.record_batch(columns | {"leaks": pa.array(leaks, batch.schema.field("leaks").type)})
