@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from procurelens.functions.amounts import share_units
 from procurelens.functions.text import fill_dimension, invalid_name_reason
 from procurelens.operators.aliases import CANONICAL, VARIATION, clean_aliases, normalize_names
 from procurelens.operators.sourcing import project_id_text
@@ -84,6 +85,33 @@ def spend_trend(invoices: DataFrame) -> DataFrame:
                        F.when(F.col("_before") > 0, change).alias("change"))
 
 
+def yearly_top_suppliers(invoices: DataFrame, aliases: DataFrame, threshold: int = 90) -> DataFrame:
+    """Suppliers that make up the top share of a year's invoiced spend, and who entered or left.
+
+    Invoices are summed per raw name before the alias lookup. Suppliers whose share rounds to zero
+    are left out before the ordered sum, which bounds what one task sorts for a year.
+    """
+    named = normalize_names(
+        invoices.distinct().where(F.col("Invoice_Date").isNotNull())
+        .groupBy(F.year("Invoice_Date").alias("year"), F.col("Supplier_Name_Original").alias("raw"))
+        .agg(_total("Value_Invoice_USD").alias("spend")), "raw", clean_aliases(aliases).distinct(), "Supplier_Name_Normalized")
+    key = ["year", "Supplier_Name_Normalized"]
+    spend = named.groupBy(*key).agg(_total("spend").alias("spend"))
+    years = spend.groupBy("year").agg(_total("spend").alias("_all"))
+    units = share_units(F.col("spend"), F.col("_all"), 4)
+    running = F.sum("_units").over(Window.partitionBy("year").orderBy(F.col("spend").desc(), "Supplier_Name_Normalized")
+                                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    top = (spend.where(F.col("Supplier_Name_Normalized").isNotNull()).join(years, "year").withColumn("_units", units)
+           .where("_units <> 0").withColumn("_running", running)
+           .where((F.col("_units") > 0) & (F.col("_running") <= threshold * 10_000)).select(*key))
+    this_year = top.withColumns({"_now": F.lit(True), "_before": F.lit(False)})
+    next_year = top.withColumns({"year": F.col("year") + 1, "_now": F.lit(False), "_before": F.lit(True)})
+    either = this_year.unionByName(next_year).groupBy(*key).agg(F.max("_now").alias("_now"), F.max("_before").alias("_before"))
+    change = F.when(~F.col("_before"), "entered").when(F.col("_now"), "stayed").otherwise("left")
+    return (either.join(years, "year").join(spend, key, "left").withColumn("spend", F.coalesce("spend", F.lit(0).cast(EXACT)))
+            .select(*key, F.col("spend").cast("double").alias("total_spend"), (units / 10_000.0).alias("share"), change.alias("change")))
+
+
 def savings_opportunities(spend: DataFrame, summary: DataFrame, detail: DataFrame) -> DataFrame:
     """Subcategories a client buys in without ever having run a sourcing project there.
 

@@ -729,6 +729,12 @@ def spend_trend(spark: SparkSession, root: str) -> DataFrame:
     return payments.spend_trend(t["supplier_invoices"])
 
 
+def yearly_top_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Suppliers within the top 90% of each year's invoiced spend, and who entered or left since the year before."""
+    t = _Tables(spark, root)
+    return payments.yearly_top_suppliers(t["supplier_invoices"], t["org_aliases"])
+
+
 def savings_opportunities(spark: SparkSession, root: str) -> DataFrame:
     """Subcategories in which a client spends but never sourced, with the savings achieved there by others."""
     t = _Tables(spark, root)
