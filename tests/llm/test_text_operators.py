@@ -160,6 +160,22 @@ def test_top_vectors(spark, monkeypatch):
     assert top_vectors.top_vectors(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_vectors_for_all_shards_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(top_vectors, "SHARD_VECTORS", 10)
+    monkeypatch.setattr(top_vectors, "QUERY_BLOCK", 50)
+    table = spark.range(1000).selectExpr("id AS vec_id", "transform(sequence(1, 32), i -> cast(sin(id * i) AS float)) AS embedding")
+    # The queries take 26 kB, so they may be broadcast; their copies for 100 shards take 2.6 MB.
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "50000", "spark.sql.maxBroadcastTableSize": "2000000"}
+    before = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        assert top_vectors.top_vectors(table, F.col("vec_id") % 10 == 0, k=2).count() == 200
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_pipeline_runs_every_stage(spark, tmp_path):
     spark.createDataFrame(ODD_ROWS, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, 1), (4, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
