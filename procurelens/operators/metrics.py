@@ -105,68 +105,67 @@ def _flag(predicate: str) -> Column:
     return F.coalesce(F.expr(predicate), F.lit(False))
 
 
-def sourcing_sums(facts: DataFrame) -> DataFrame:
-    """One row per grain, project and client: sums, cohort row counts and cohort sums.
+# Every row condition that a project is counted for has one bit in its marks.
+MARKS = {condition: 1 << i for i, condition in enumerate([*[c for _, c in PROJECT_COHORTS], AWARDED, INVITED])}
 
-    All sourcing metrics, exact distinct counts of projects and clients included, follow from these
-    rows, so the curated rows are read once.
+
+def _marked(marks: Column, condition: str) -> Column:
+    return marks.bitwiseAND(F.lit(MARKS[condition])) != 0
+
+
+def sourcing_marks(facts: DataFrame) -> DataFrame:
+    """One row per grain, project and client with the conditions that any of its rows meets.
+
+    Exact distinct counts of projects and clients follow from these rows, which carry one number
+    besides their keys.
+    """
+    marks = sum((F.when(_flag(condition), F.lit(bit)).otherwise(F.lit(0)) for condition, bit in MARKS.items()), F.lit(0))
+    return facts.groupBy(*GRAIN, "ProjectID", "ClientID").agg(F.bit_or(marks).alias("_marks"))
+
+
+def sourcing_money(facts: DataFrame) -> DataFrame:
+    """Per grain the summed spend, and savings and addressable spend of all rows and of each savings cohort.
+
+    The cohorts depend on two flags only. Rows are first added up per grain and flags, so a task holds
+    three sums per group, not two for each cohort.
     """
-    aggs = [
+    flags = ["Incumbent_status", "Award_status"]
+    sums = facts.groupBy(*GRAIN, *flags).agg(
         _exact_sum(F.col("Total_Spend_Project_USD")).alias("_spend"),
         _exact_sum(F.col("Addressable_Spend_USD")).alias("_addressable"),
-        _exact_sum(F.col("Project_savings_USD")).alias("_savings"),
-        F.max(F.when(_flag(AWARDED), 1).otherwise(0)).alias("_awarded"),
-        F.max(F.when(_flag(INVITED), 1).otherwise(0)).alias("_invited"),
-    ]
-    for i, (_, predicate) in enumerate(PROJECT_COHORTS):
-        aggs.append(F.count_if(_flag(predicate)).alias(f"_p{i}_rows"))
+        _exact_sum(F.col("Project_savings_USD")).alias("_savings"))
+    aggs = [F.sum(c).alias(c) for c in ("_spend", "_addressable", "_savings")]
     for i, (_, _, predicate) in enumerate(SAVINGS_COHORTS):
-        aggs += [
-            F.count_if(_flag(predicate)).alias(f"_s{i}_rows"),
-            _exact_sum(F.when(_flag(predicate), F.col("Project_savings_USD"))).alias(f"_s{i}_savings"),
-            _exact_sum(F.when(_flag(predicate), F.col("Addressable_Spend_USD"))).alias(f"_s{i}_addressable"),
-        ]
-    return facts.groupBy(*GRAIN, "ProjectID", "ClientID").agg(*aggs)
+        aggs += [F.sum(F.when(_flag(predicate), F.col(c))).alias(f"_s{i}{c}") for c in ("_savings", "_addressable")]
+    return sums.groupBy(*GRAIN).agg(*aggs)
+
+
+def savings_cohorts() -> list[Column]:
+    """Savings ratio and outlier flag of each savings cohort, from ``sourcing_money``; NULL for a cohort without rows."""
+    columns = []
+    for i, (ratio, outlier, _) in enumerate(SAVINGS_COHORTS):
+        savings, addressable = F.col(f"_s{i}_savings"), F.col(f"_s{i}_addressable")
+        columns += [safe_ratio(savings, addressable).alias(ratio), (savings > addressable).alias(outlier)]
+    return columns
 
 
-def _project_count(rows: Column, known_project: Column) -> Column:
-    count = F.sum(F.when((rows > 0) & known_project, 1).otherwise(0))
-    return F.when(F.sum(rows) > 0, count).cast("long")
+def project_cohorts(marks: DataFrame) -> DataFrame:
+    """Distinct projects per grain, in all and in each project cohort; NULL for a cohort without rows."""
+    per_project = marks.groupBy(*GRAIN, "ProjectID").agg(F.bit_or("_marks").alias("_marks"))
+    counts = [F.when(_marked(F.bit_or("_marks"), condition),
+                     F.count_if(_marked(F.col("_marks"), condition) & F.col("ProjectID").isNotNull())).alias(name)
+              for name, condition in PROJECT_COHORTS]
+    return per_project.groupBy(*GRAIN).agg(F.count("ProjectID").alias("Number_of_projects_S2C"), *counts)
 
 
-def sourcing_blocks(sums: DataFrame) -> DataFrame:
+def sourcing_blocks(marks: DataFrame, money: DataFrame) -> DataFrame:
     """All per-grain sourcing metrics: totals, ratios, cohort counts, ratios and outliers.
 
-    ``sums`` are the rows of ``sourcing_sums``. Adding them up per project first turns every distinct
-    count of projects into a plain sum.
+    ``marks`` are the rows of ``sourcing_marks``, ``money`` those of ``sourcing_money``.
     """
-    added = [c for c in sums.columns if c.startswith("_") and c not in ("_awarded", "_invited")]
-    per_project = sums.groupBy(*GRAIN, "ProjectID").agg(*[F.sum(c).alias(c) for c in added])
-    known = F.col("ProjectID").isNotNull()
-    aggs = [
-        F.count("ProjectID").alias("Number_of_projects_S2C"),
-        F.sum("_spend").alias("_spend"),
-        F.sum("_addressable").alias("_addressable"),
-        F.sum("_savings").alias("_savings"),
-    ]
-    for i, (name, _) in enumerate(PROJECT_COHORTS):
-        aggs.append(_project_count(F.col(f"_p{i}_rows"), known).alias(name))
-    for i, _ in enumerate(SAVINGS_COHORTS):
-        aggs += [F.sum(f"_s{i}_rows").alias(f"_s{i}_rows"),
-                 F.sum(f"_s{i}_savings").alias(f"_s{i}_savings"),
-                 F.sum(f"_s{i}_addressable").alias(f"_s{i}_addressable")]
-    grain = per_project.groupBy(*GRAIN).agg(*aggs)
-    clients = sums.groupBy(*GRAIN).agg(F.count_distinct("ClientID").alias("Number_of_clients_projects_exec_S2C"))
-
-    cohort_columns = []
-    for i, (ratio, outlier, _) in enumerate(SAVINGS_COHORTS):
-        present = F.col(f"_s{i}_rows") > 0
-        cohort_columns += [
-            F.when(present, safe_ratio(F.col(f"_s{i}_savings"), F.col(f"_s{i}_addressable"))).alias(ratio),
-            F.when(present, F.col(f"_s{i}_savings") > F.col(f"_s{i}_addressable")).alias(outlier),
-        ]
+    clients = marks.groupBy(*GRAIN).agg(F.count_distinct("ClientID").alias("Number_of_clients_projects_exec_S2C"))
     projects = F.col("Number_of_projects_S2C")
-    return grain.join(clients, GRAIN).select(
+    return money.join(project_cohorts(marks), GRAIN).join(clients, GRAIN).select(
         *GRAIN,
         projects,
         "Number_of_clients_projects_exec_S2C",
@@ -177,7 +176,7 @@ def sourcing_blocks(sums: DataFrame) -> DataFrame:
         safe_ratio(F.col("_spend"), projects).alias("Average_Spend_Per_Project_S2C"),
         safe_ratio(F.col("_addressable"), projects).alias("Average_Addressable_Spend_Per_Project_S2C"),
         *[name for name, _ in PROJECT_COHORTS],
-        *cohort_columns,
+        *savings_cohorts(),
         (F.col("_savings") > F.col("_addressable")).alias("_savings_outlier"))
 
 
@@ -187,18 +186,18 @@ SOURCING_TOTAL_COLUMNS = [
     "Average_Spend_Per_Project_S2C", "Average_Addressable_Spend_Per_Project_S2C"]
 
 
-def award_invite_rate(sums: DataFrame) -> DataFrame:
+def award_invite_rate(marks: DataFrame) -> DataFrame:
     """Awarded over invited distinct projects per supplier and subcategory.
 
     Only (supplier, subcategory) pairs with an award appear. The invited count is NULL
-    when there is none, and the rate may exceed 1. ``sums`` are the rows of ``sourcing_sums``.
+    when there is none, and the rate may exceed 1. ``marks`` are the rows of ``sourcing_marks``.
     """
-    per_project = (sums.where(F.col("ProjectID").isNotNull())
+    per_project = (marks.where(F.col("ProjectID").isNotNull())
                    .groupBy("Supplier_Name_Normalized", "Subcategory", "ProjectID")
-                   .agg(F.max("_awarded").alias("_aw"), F.max("_invited").alias("_inv")))
+                   .agg(F.bit_or("_marks").alias("_marks")))
     pairs = (per_project.groupBy("Supplier_Name_Normalized", "Subcategory")
-             .agg(F.sum("_aw").cast("long").alias("Awarded_Projects_Num_S2C"),
-                  F.sum("_inv").cast("long").alias("_invited"))
+             .agg(F.count_if(_marked(F.col("_marks"), AWARDED)).alias("Awarded_Projects_Num_S2C"),
+                  F.count_if(_marked(F.col("_marks"), INVITED)).alias("_invited"))
              .where(F.col("Awarded_Projects_Num_S2C") > 0))
     invited = F.when(F.col("_invited") > 0, F.col("_invited"))
     return pairs.select(

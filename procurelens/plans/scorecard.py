@@ -24,7 +24,8 @@ from procurelens.operators.metrics import (
     pr_block,
     sourcing_blocks,
     sourcing_facts,
-    sourcing_sums,
+    sourcing_marks,
+    sourcing_money,
     spend_block,
 )
 from procurelens.session import materialize
@@ -144,15 +145,16 @@ def supplier_scorecard(spend: DataFrame, s2c: DataFrame, po: DataFrame, pr: Data
                 .withColumn("_label", label_blank(F.col(NAME)))
                 .where(invalid_name_reason(F.col("_label")).isNull()))
     # Three blocks read these rows, each with other columns; written once, they are computed once.
-    sums = materialize(sourcing_sums(sourcing_facts(s2c)), "sourcing-sums")
-    sourcing = sourcing_blocks(sums)
+    facts = sourcing_facts(s2c)
+    marks = materialize(sourcing_marks(facts), "sourcing-marks")
+    sourcing = sourcing_blocks(marks, sourcing_money(facts))
     name_flags = normalized_flags(spine, aliases).join(presence_flags(spine, lists, aliases), NAME)
 
     # Name-level and (supplier, subcategory)-level columns join the narrow spine first,
     # so only the spine is repartitioned for them; the grain blocks then join on the
     # grain, which their aggregations are already partitioned by.
     keyed = (labelled
-             .join(award_invite_rate(sums), [NAME, "Subcategory"], "left")
+             .join(award_invite_rate(marks), [NAME, "Subcategory"], "left")
              .join(name_flags, NAME, "left"))
     joined = (keyed
               .join(spend_block(spend), GRAIN, "left")

@@ -21,9 +21,12 @@ from procurelens.operators.metrics import (
     SOURCING_TOTAL_COLUMNS,
     po_block,
     pr_block,
+    project_cohorts,
+    savings_cohorts,
     sourcing_blocks,
     sourcing_facts,
-    sourcing_sums,
+    sourcing_marks,
+    sourcing_money,
     spend_block,
 )
 from procurelens.operators.metrics import award_invite_rate as award_rate_block
@@ -201,28 +204,29 @@ def _sourcing_facts(t: _Tables) -> DataFrame:
     return sourcing_facts(_curate_sourcing(t))
 
 
-def _sourcing_sums(t: _Tables) -> DataFrame:
-    return sourcing_sums(_sourcing_facts(t))
+def _sourcing_blocks(t: _Tables) -> DataFrame:
+    facts = _sourcing_facts(t)
+    return sourcing_blocks(sourcing_marks(facts), sourcing_money(facts))
 
 
 def _sourcing_totals_by_grain(t: _Tables) -> DataFrame:
-    return sourcing_blocks(_sourcing_sums(t)).select(*GRAIN, *SOURCING_TOTAL_COLUMNS)
+    return _sourcing_blocks(t).select(*GRAIN, *SOURCING_TOTAL_COLUMNS)
 
 
 def _cohort_project_counts(t: _Tables) -> DataFrame:
-    return sourcing_blocks(_sourcing_sums(t)).select(*GRAIN, *[n for n, _ in PROJECT_COHORTS])
+    return project_cohorts(sourcing_marks(_sourcing_facts(t))).select(*GRAIN, *[n for n, _ in PROJECT_COHORTS])
 
 
 def _cohort_savings_ratios(t: _Tables) -> DataFrame:
-    return sourcing_blocks(_sourcing_sums(t)).select(*GRAIN, *[r for r, _, _ in SAVINGS_COHORTS])
+    return sourcing_money(_sourcing_facts(t)).select(*GRAIN, *savings_cohorts()).select(*GRAIN, *[r for r, _, _ in SAVINGS_COHORTS])
 
 
 def _cohort_outliers(t: _Tables) -> DataFrame:
-    return sourcing_blocks(_sourcing_sums(t)).select(*GRAIN, *[o for _, o, _ in SAVINGS_COHORTS])
+    return sourcing_money(_sourcing_facts(t)).select(*GRAIN, *savings_cohorts()).select(*GRAIN, *[o for _, o, _ in SAVINGS_COHORTS])
 
 
 def _award_invite_rate(t: _Tables) -> DataFrame:
-    return award_rate_block(_sourcing_sums(t))
+    return award_rate_block(sourcing_marks(_sourcing_facts(t)))
 
 
 # Aliases and names ---------------------------------------------------------------------
@@ -320,7 +324,7 @@ def _supplier_cumulative_spend(t: _Tables) -> DataFrame:
 
 
 def _savings_outlier_flags(t: _Tables) -> DataFrame:
-    return sc.savings_outliers(_supplier_spine(t), sourcing_blocks(_sourcing_sums(t)))
+    return sc.savings_outliers(_supplier_spine(t), _sourcing_blocks(t))
 
 
 def _supplier_scorecard(t: _Tables) -> DataFrame:
