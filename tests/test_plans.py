@@ -107,3 +107,8 @@ def test_no_task_gets_all_rows_of_a_large_supplier(spark, scratch, job):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert sum(tasks) > 1000 and max(tasks) <= sum(tasks) / 2
+
+
+@pytest.mark.parametrize("name", ["cohort_savings_ratios", "cohort_outliers"])
+def test_savings_cohorts_hold_no_row_per_client(spark, name):
+    assert "ClientID" not in plan_text(getattr(queries, name)(spark, ROOT))
