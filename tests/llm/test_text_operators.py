@@ -146,6 +146,15 @@ def test_page_text(spark):
     assert (texts[11], texts[12], texts[13]) == ("", "", "plain < text")
 
 
+def test_rare_notices_of_a_large_host_are_boilerplate(spark):
+    notice = "our offices stay closed on the last friday of this month"
+    pages = [(i, f"http://h.org/{i}", f"<body><div>{notice if i % 500 == 0 else ''} {' '.join(words(i, 12))}</div></body>") for i in range(2000)]
+    pages += [(0, "http://other.org", f"<p>{notice}")] * 2
+    texts = page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.text) for r in texts if r.url != "http://other.org") == [(i, " ".join(words(i, 12))) for i in range(2000)]
+    assert [r.text for r in texts if r.url == "http://other.org"] == [notice] * 2
+
+
 def test_top_vectors(spark, monkeypatch):
     monkeypatch.setattr(top_vectors, "SHARD_VECTORS", 100)
     dice = random.Random(3)
