@@ -72,8 +72,8 @@ def alias_coverage_gaps(sources: dict[str, tuple[DataFrame, str]], aliases: Data
     """Supplier names that are neither a known variation nor a canonical name, with their rows per source.
 
     ``sources`` maps a source tag to a table and its raw-name column. Rows are counted per
-    (name, source) map-side before the unmatched names are kept, so a name with a large
-    share of the rows is never gathered on one task.
+    (name, source) map-side before the names meet the aliases, so a name with a large share of the
+    rows is never gathered on one task.
     """
     tags = list(sources)
     counts = (_tagged_names(sources).where(F.col("raw_name").isNotNull())
@@ -81,7 +81,9 @@ def alias_coverage_gaps(sources: dict[str, tuple[DataFrame, str]], aliases: Data
     known = clean_aliases(aliases).select(
         F.explode(F.array("ORG_NAME_VARIATION", "ORG_NAME")).alias("raw_name")).distinct()
     total = sum((F.col(f"{t}_rows") for t in tags), F.lit(0))
-    return counts.join(known, "raw_name", "left_anti").withColumn("total_rows", total.cast("long"))
+    # An anti join would be moved below the counts, where it sorts every row by name.
+    return (counts.join(known.withColumn("_known", F.lit(True)), "raw_name", "left").where(F.col("_known").isNull())
+            .drop("_known").withColumn("total_rows", total.cast("long")))
 
 
 def supplier_source_funnel(sources: dict[str, tuple[DataFrame, str]], aliases: DataFrame) -> DataFrame:

@@ -112,3 +112,9 @@ def test_no_task_gets_all_rows_of_a_large_supplier(spark, scratch, job):
 @pytest.mark.parametrize("name", ["cohort_savings_ratios", "cohort_outliers"])
 def test_savings_cohorts_hold_no_row_per_client(spark, name):
     assert "ClientID" not in plan_text(getattr(queries, name)(spark, ROOT))
+
+
+def test_names_are_counted_before_they_meet_the_aliases(spark):
+    optimized = queries.alias_coverage_gaps(spark, ROOT)._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("Join ") == 1
+    assert optimized.index("Join ") < optimized.index("Union")
