@@ -9,7 +9,7 @@ denominator.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -37,11 +37,17 @@ def spend_block(spend: DataFrame) -> DataFrame:
 
 
 def _document_block(facts: DataFrame, doc: str, value: str, prefix: str) -> DataFrame:
-    distinct_rows = fill_dimensions(facts).select(*GRAIN, "ClientID", doc, value).distinct()
-    block = distinct_rows.groupBy(*GRAIN).agg(
-        F.count_distinct(doc).alias(f"Total_{prefix}_Num_P2P"),
-        F.count_distinct("ClientID").alias(f"Total_{prefix}_Client_Num_P2P"),
-        _exact_sum(F.col(value)).alias("_total"))
+    # The rows of a document meet once. There it is counted for the first of its clients, so sums per
+    # client give both distinct counts and no row is shuffled once for each of them.
+    distinct_rows = (fill_dimensions(facts).select(*GRAIN, "ClientID", doc, value)
+                     .repartition(*GRAIN, doc).distinct())
+    first = F.row_number().over(Window.partitionBy(*GRAIN, doc).orderBy("ClientID")) == 1
+    per_client = distinct_rows.withColumn("_counted", first & F.col(doc).isNotNull()).groupBy(*GRAIN, "ClientID").agg(
+        F.count_if("_counted").alias("_documents"), _exact_sum(F.col(value)).alias("_value"))
+    block = per_client.groupBy(*GRAIN).agg(
+        F.sum("_documents").alias(f"Total_{prefix}_Num_P2P"),
+        F.count("ClientID").alias(f"Total_{prefix}_Client_Num_P2P"),
+        F.sum("_value").alias("_total"))
     return block.select(
         *GRAIN, f"Total_{prefix}_Num_P2P", f"Total_{prefix}_Client_Num_P2P",
         F.col("_total").cast("double").alias(f"Total_{prefix}_Value_Num_P2P"),

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from procurelens import queries
-from procurelens.functions.text import GRAIN
+from procurelens.functions.text import DIMS, GRAIN
+from procurelens.operators.metrics import pr_block
 from tests.conftest import tables_dir
 
 ROOT = tables_dir("sf0.01")
@@ -118,3 +119,12 @@ def test_names_are_counted_before_they_meet_the_aliases(spark):
     optimized = queries.alias_coverage_gaps(spark, ROOT)._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("Join ") == 1
     assert optimized.index("Join ") < optimized.index("Union")
+
+
+def test_documents_and_clients_are_counted_without_copying_rows(spark):
+    rows = [("A", "1", "x", 5.0), ("A", "1", "x", 5.0), ("A", "2", "x", 5.0), ("A", None, "y", 1.0), ("A", "2", None, 2.0), ("A", "2", None, None)]
+    facts = spark.createDataFrame(rows, "Supplier_Name_Normalized string, ClientID string, PR_Number string, Value_PR_USD double")
+    block = pr_block(facts.withColumns({d: F.lit("") for d in DIMS}))
+    assert "Expand" not in plan_text(block)
+    row = block.first()
+    assert (row.Total_PR_Num_P2P, row.Total_PR_Client_Num_P2P, row.Total_PR_Value_Num_P2P) == (2, 2, 13.0)
