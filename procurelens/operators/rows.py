@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from procurelens.functions.text import is_padded, is_space_only
 
 
+# The bits in which ``may_match`` marks keys, and how many of them one row of its lookup holds.
+KEY_BITS, ROW_BITS = 1 << 26, 1 << 15
+
+
 def stack_by_name(first: DataFrame, second: DataFrame) -> DataFrame:
     """All rows of both tables matched by column name; a missing column is NULL."""
     return first.unionByName(second, allowMissingColumns=True)
@@ -52,3 +56,18 @@ def sort_rows(df: DataFrame, key: str, descending: bool = False) -> DataFrame:
     """Rows ordered by one column, NULLs last; a range-partitioned global sort."""
     c = F.col(key)
     return df.orderBy(c.desc_nulls_last() if descending else c.asc_nulls_last())
+
+
+def may_match(df: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``df`` whose ``keys`` occur in ``other``, and a few whose keys only share a bit with one.
+
+    Meant for rows that an aggregation by ``keys`` would shuffle although a later join with ``other``
+    drops them. The keys of ``other`` are marked in a bitmap of at most 8 MB, however many
+    they are, so ``df`` stays where it is. The more keys, the more other rows pass.
+    """
+    bit = F.pmod(F.xxhash64(*keys), F.lit(KEY_BITS))
+    part, place = F.floor(bit / ROW_BITS).cast("int"), bit % ROW_BITS
+    marked = other.select(part.alias("_marked_part"), place.alias("_place")).groupBy("_marked_part").agg(
+        F.bitmap_construct_agg("_place").alias("_bitmap"))
+    byte = F.conv(F.hex(F.substring("_bitmap", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return df.join(F.broadcast(marked), (part == F.col("_marked_part")) & (F.getbit(byte, (place % 8).cast("int")) == 1), "left_semi")

@@ -28,6 +28,7 @@ from procurelens.operators.metrics import (
     sourcing_money,
     spend_block,
 )
+from procurelens.operators.rows import may_match
 from procurelens.session import materialize
 
 NAME = "Supplier_Name_Normalized"
@@ -140,14 +141,20 @@ def supplier_scorecard(spend: DataFrame, s2c: DataFrame, po: DataFrame, pr: Data
     """
     if lists is None:
         lists = lists_from_curated(spend, s2c, po, pr)
-    spine = supplier_spine(lists, aliases)
+    spine = materialize(supplier_spine(lists, aliases), "supplier-spine")
     labelled = (spine.where(F.col(NAME).isNotNull())
                 .withColumn("_label", label_blank(F.col(NAME)))
                 .where(invalid_name_reason(F.col("_label")).isNull()))
-    # Three blocks read these rows, each with other columns; written once, they are computed once.
-    facts = sourcing_facts(s2c)
+
+    # Most facts belong to no row of the spine. They are left out before the blocks shuffle them.
+    def on_spine(facts: DataFrame) -> DataFrame:
+        return may_match(fill_dimensions(facts), labelled, GRAIN)
+
+    # The award rate is one of all dimensions of a supplier and subcategory, so it needs more rows than the blocks.
+    # Three blocks read these marks, each with other columns; written once, they are computed once.
+    facts = may_match(sourcing_facts(s2c), labelled, [NAME, "Subcategory"])
     marks = materialize(sourcing_marks(facts), "sourcing-marks")
-    sourcing = sourcing_blocks(marks, sourcing_money(facts))
+    sourcing = sourcing_blocks(on_spine(marks), sourcing_money(on_spine(facts)))
     name_flags = normalized_flags(spine, aliases).join(presence_flags(spine, lists, aliases), NAME)
 
     # Name-level and (supplier, subcategory)-level columns join the narrow spine first,
@@ -157,10 +164,10 @@ def supplier_scorecard(spend: DataFrame, s2c: DataFrame, po: DataFrame, pr: Data
              .join(award_invite_rate(marks), [NAME, "Subcategory"], "left")
              .join(name_flags, NAME, "left"))
     joined = (keyed
-              .join(spend_block(spend), GRAIN, "left")
+              .join(spend_block(on_spine(spend)), GRAIN, "left")
               .join(sourcing, GRAIN, "left")
-              .join(po_block(po), GRAIN, "left")
-              .join(pr_block(pr), GRAIN, "left"))
+              .join(po_block(on_spine(po)), GRAIN, "left")
+              .join(pr_block(on_spine(pr)), GRAIN, "left"))
     derived = {
         "is_Outlier": F.coalesce(F.col("_savings_outlier"), F.lit(False)),
         "Cumulative_Spend": _cumulative(),
