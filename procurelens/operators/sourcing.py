@@ -33,6 +33,9 @@ def join_project_suppliers(detail: DataFrame, summary: DataFrame, contacts: Data
     multiply rows. The alias lookup runs first, on the fewest rows. A region or country
     listing several values becomes ``Global`` or ``Multiple``.
     """
+    # These tables grow with the supplier rows and take many times their file size in memory. Spark goes
+    # by the file size and would give every task a whole copy, so the joins are told to sort.
+    summary, contacts, aliases = (df.hint("merge") for df in (summary, contacts, aliases))
     named = normalize_names(detail, "ORIG_Supplier_Name", aliases, "Supplier_Name")
     named = named.withColumn("_pid", project_id_text(F.col("ProjectID")))
     projects = summary.withColumnRenamed("ProjectID", "_s_pid")

@@ -4,6 +4,8 @@ import contextlib
 import io
 
 from procurelens.operators.rows import may_match
+from procurelens.operators.sourcing import join_project_suppliers
+from procurelens.sources.tables import INPUT_SCHEMAS
 
 
 def plan(df):
@@ -20,3 +22,13 @@ def test_rows_without_a_match_are_left_out_where_they_are(spark):
     assert kept.count() <= spine.count() + 20
     assert may_match(facts, spine.limit(0), ["name", "region"]).isEmpty()
     assert "SortMergeJoin" not in plan(kept)
+
+
+def sourcing_plan(spark):
+    tables = [spark.createDataFrame([], INPUT_SCHEMAS[name])
+              for name in ("sourcing_suppliers", "sourcing_projects", "sourcing_contacts", "org_aliases")]
+    return plan(join_project_suppliers(*tables))
+
+
+def test_no_task_holds_a_whole_sourcing_table(spark):
+    assert "Broadcast" not in sourcing_plan(spark)
