@@ -30,8 +30,9 @@ def join_project_suppliers(detail: DataFrame, summary: DataFrame, contacts: Data
 
     Supplier rows are left-joined to every summary row of their project (by id text),
     then to every contact of the project, so repeated summary rows and several contacts
-    multiply rows. The alias lookup runs first, on the fewest rows. A region or country
-    listing several values becomes ``Global`` or ``Multiple``.
+    multiply rows. The alias lookup runs first, on the fewest rows. Both joins use the id
+    text, so the supplier rows are shuffled once for the two. A region or country listing
+    several values becomes ``Global`` or ``Multiple``.
     """
     # These tables grow with the supplier rows and take many times their file size in memory. Spark goes
     # by the file size and would give every task a whole copy, so the joins are told to sort.
@@ -39,9 +40,9 @@ def join_project_suppliers(detail: DataFrame, summary: DataFrame, contacts: Data
     named = normalize_names(detail, "ORIG_Supplier_Name", aliases, "Supplier_Name")
     named = named.withColumn("_pid", project_id_text(F.col("ProjectID")))
     projects = summary.withColumnRenamed("ProjectID", "_s_pid")
-    people = contacts.withColumnRenamed("ProjectID", "_c_pid")
+    people = contacts.withColumn("_c_pid", project_id_text(F.col("ProjectID"))).drop("ProjectID")
     joined = (named.join(projects, F.col("_pid") == F.col("_s_pid"), "left")
-              .join(people, F.col("ProjectID") == F.col("_c_pid"), "left"))
+              .join(people, F.col("_pid") == F.col("_c_pid"), "left"))
     return joined.select(
         F.col("_pid").alias("ProjectID"),
         "ClientID", "Project_status", "Project_type",

@@ -32,3 +32,8 @@ def sourcing_plan(spark):
 
 def test_no_task_holds_a_whole_sourcing_table(spark):
     assert "Broadcast" not in sourcing_plan(spark)
+
+
+def test_supplier_rows_are_shuffled_once_for_projects_and_contacts(spark):
+    # Suppliers and aliases by name, then suppliers, projects and contacts by project.
+    assert sourcing_plan(spark).count("Exchange hashpartitioning") == 5
